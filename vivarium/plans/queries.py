@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vivarium.functions import remap_lineage
-from vivarium.operators import breeding, colony, reports, selection
+from vivarium.operators import breeding, colony, history, plates, reports, selection, updates
 from vivarium.sources import tables
 from vivarium.sources.tables import SHEET_COLUMNS
 
@@ -296,3 +296,119 @@ def breeding_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def breeder_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return breeding.breeder_reconciliation(_living(spark, data_dir), _slots(spark, data_dir))
+
+
+# -------------------------------------------------------------------- plates
+
+def _samples(spark: SparkSession, data_dir: str) -> DataFrame:
+    return plates.plate_samples(tables.plate_sheets(spark, data_dir))
+
+
+def _grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    return plates.plate_grid(_samples(spark, data_dir), tables.well_positions(spark, data_dir))
+
+
+def plate_samples_parse(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _samples(spark, data_dir).select(
+        "sample_row", "workbook", "plate", "row", "column_out", "tag", "tag_label", "lineage_out",
+        "father", "mother", "plate_pos", "info",
+    )
+
+
+def duplicate_well_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return plates.duplicate_wells(_samples(spark, data_dir), tables.well_positions(spark, data_dir))
+
+
+def plate_workbook_processing(spark: SparkSession, data_dir: str) -> DataFrame:
+    return plates.plate_sample_list(_grid(spark, data_dir))
+
+
+def plate_layout(spark: SparkSession, data_dir: str) -> DataFrame:
+    return plates.plate_layout(_grid(spark, data_dir))
+
+
+def plate_master_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return plates.plate_master_rows(_grid(spark, data_dir))
+
+
+def master_sheet_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    return plates.master_sheet_upsert(tables.colony_sheet(spark, data_dir), _grid(spark, data_dir))
+
+
+def plate_pick_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    return plates.plate_pick_list(colony.parsed_sheet(tables.colony_sheet(spark, data_dir)))
+
+
+def ungenotyped_well_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    return plates.ungenotyped_well_assignment(_living(spark, data_dir), tables.well_positions(spark, data_dir))
+
+
+def plate_value_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    return plates.plate_value_map(ungenotyped_well_assignment(spark, data_dir))
+
+
+def source_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    return plates.source_freshness(tables.manifest_files(spark, data_dir), tables.plate_sheets(spark, data_dir))
+
+
+# ------------------------------------------------------------------- history
+
+def _history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.parsed_history(tables.colony_sheet(spark, data_dir), tables.colony_archive(spark, data_dir))
+
+
+def live_archive_union(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.live_archive_union(tables.colony_sheet(spark, data_dir), tables.colony_archive(spark, data_dir))
+
+
+def pedigree_three_generations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.pedigree(_history(spark, data_dir), generations=3)
+
+
+def litter_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.litter_sizes(_history(spark, data_dir))
+
+
+def monthly_census(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.monthly_census(_history(spark, data_dir))
+
+
+def breeder_productivity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return breeding.breeder_productivity(_history(spark, data_dir), _slots(spark, data_dir))
+
+
+def duplicate_animal_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.duplicate_animal_rows(tables.colony_sheet(spark, data_dir))
+
+
+VALIDATION_FLAGS = ["blank_row", "header_row", "missing_tag", "odd_tag", "bad_dob", "bad_sex", "no_cage", "bad_plate"]
+
+
+def sheet_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    flagged = history.sheet_validation(colony.parsed_sheet(tables.colony_sheet(spark, data_dir)))
+    return flagged.where(F.col("_flagged")).select("sheet_row", *VALIDATION_FLAGS)
+
+
+def approx_distinct_tags_by_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.approx_distinct_tags(_history(spark, data_dir))
+
+
+# ------------------------------------------------------------- status edits
+
+def status_updates_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    merged = updates.merge_updates(tables.colony_sheet(spark, data_dir), tables.status_updates(spark, data_dir))
+    return merged.select("sheet_row", "tag", "cage", "dod", "n_updates", "last_recorded_at")
+
+
+def status_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return updates.status_history(tables.status_updates(spark, data_dir))
+
+
+def update_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+    return updates.update_lateness(tables.status_updates(spark, data_dir))
+
+
+def current_cage_consolidation(spark: SparkSession, data_dir: str) -> DataFrame:
+    merged = updates.merge_updates(tables.colony_sheet(spark, data_dir), tables.status_updates(spark, data_dir))
+    current = merged.select("sheet_row", *SHEET_COLUMNS)
+    return reports.cage_consolidation(colony.living_colony(current))
