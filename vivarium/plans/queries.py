@@ -12,7 +12,11 @@ from pyspark.sql import functions as F
 from vivarium.functions import remap_lineage
 from vivarium.operators import breeding, colony, history, plates, reports, selection, updates
 from vivarium.sources import tables
+from vivarium.session import scratch_path
 from vivarium.sources.tables import SHEET_COLUMNS
+from vivarium.streaming import manifests as manifest_stream
+from vivarium.streaming import snapshots
+from vivarium.streaming import status as status_stream
 
 LIVING_COLUMNS = [
     "sheet_row", "tag", "tag_clean", "cage", "sex", "lineage", "color", "ear", "status", "dob_clean",
@@ -412,3 +416,38 @@ def current_cage_consolidation(spark: SparkSession, data_dir: str) -> DataFrame:
     merged = updates.merge_updates(tables.colony_sheet(spark, data_dir), tables.status_updates(spark, data_dir))
     current = merged.select("sheet_row", *SHEET_COLUMNS)
     return reports.cage_consolidation(colony.living_colony(current))
+
+
+# ----------------------------------------------------------------- streaming
+
+def _stream_source(data_dir: str, name: str) -> str:
+    # A glob, so the file source accepts a single Parquet file as its input.
+    path = tables.table_path(data_dir, name)
+    return path[:-1] + "[" + path[-1] + "]"
+
+
+def manifest_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    run = scratch_path(spark, "manifest-ingest")
+    q = manifest_stream.start_manifest_ingest(
+        spark, _stream_source(data_dir, "manifest_files"), f"{run}/breeders", f"{run}/checkpoint"
+    )
+    q.awaitTermination()
+    return manifest_stream.read_breeder_table(spark, f"{run}/breeders")
+
+
+def current_status_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    run = scratch_path(spark, "current-status")
+    q = status_stream.start_current_status(
+        spark, _stream_source(data_dir, "status_updates"), f"{run}/current", f"{run}/checkpoint"
+    )
+    q.awaitTermination()
+    return snapshots.read_latest(spark, f"{run}/current")
+
+
+def hourly_update_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    run = scratch_path(spark, "hourly-counts")
+    q = status_stream.start_hourly_counts(
+        spark, _stream_source(data_dir, "status_updates"), f"{run}/hourly", f"{run}/checkpoint"
+    )
+    q.awaitTermination()
+    return snapshots.read_latest(spark, f"{run}/hourly")
