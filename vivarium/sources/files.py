@@ -24,10 +24,9 @@ def read_manifest_folder(spark: SparkSession, root: str, pattern: str = "*.tsv")
     root), modified_at, body.  The file id is a 64-bit hash of the path, so the
     same file keeps its id between runs."""
     df = (
-        spark.read.option("wholetext", True)
-        .option("recursiveFileLookup", True)
+        spark.read.option("recursiveFileLookup", True)
         .option("pathGlobFilter", pattern)
-        .text(root)
+        .text(root, wholetext=True)
     )
     path = relative_path(decoded_path(F.col("_metadata.file_path")), root)
     return df.select(

@@ -136,7 +136,10 @@ def _parse_batches(batches):
                     if name in PLATE_SHEET_COLUMNS:
                         rec[name] = value
                 out.append(rec)
-        yield pd.DataFrame(out, columns=[f.name for f in _OUT_SCHEMA.fields])
+        frame = pd.DataFrame(out, columns=[f.name for f in _OUT_SCHEMA.fields], dtype=object)
+        frame["modified_at"] = pd.to_datetime(frame["modified_at"])
+        frame["line"] = frame["line"].astype("int64")
+        yield frame
 
 
 def read_workbooks(spark: SparkSession, root: str, pattern: str = "*.xlsx") -> DataFrame:

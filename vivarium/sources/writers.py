@@ -1,7 +1,8 @@
 """Writing reports and tables.
 
 Reports are tab-separated folders named ``yyMMdd-<name>.tsv`` after the run
-date.  Every write replaces its target, so a rerun after a stop never leaves
+date; cell text is written as it is (Spark's CSV writer would otherwise trim
+surrounding spaces).  Every write replaces its target, so a rerun after a stop never leaves
 two copies of a row.  Lists are rendered as text because the delimited
 format has no arrays."""
 
@@ -38,7 +39,10 @@ def write_report(df: DataFrame, out_dir: str, name: str, run_date: dt.date, sep:
                  partition_by=None) -> str:
     """Write ``df`` as a dated delimited report (replacing an earlier run's)."""
     path = f"{out_dir.rstrip('/')}/{dated_name(name, run_date)}"
-    writer = render_text(df).write.mode("overwrite").option("header", True).option("sep", sep)
+    writer = (
+        render_text(df).write.mode("overwrite").option("header", True).option("sep", sep)
+        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+    )
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.csv(path)
