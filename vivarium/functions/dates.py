@@ -20,14 +20,21 @@ DATE_FORMATS = [
 ]
 
 
-def parse_date(text: Column, formats=None) -> Column:
-    """Date read by the first format whose shape matches the trimmed text, else null."""
-    x = strip_ws(text)
-    tries = [
-        F.when(x.rlike(shape), F.try_to_date(x, pattern))
-        for shape, pattern in (formats or DATE_FORMATS)
-    ]
-    return F.coalesce(*tries)
+# Text that can be a date at all: starts like one of the shapes above.  Most
+# statuses are words, so this one cheap test skips the five format checks.
+_DATE_LIKE = r"^([0-9]{1,4}[-/]|[A-Za-z]{3} [0-9])"
+
+
+def parse_date(text: Column, formats=None, trimmed: bool = False) -> Column:
+    """Date read by the first format whose shape matches the trimmed text, else null.
+
+    Pass ``trimmed=True`` when the text has no surrounding white space already."""
+    x = text if trimmed else strip_ws(text)
+    branches = None
+    for shape, pattern in formats or DATE_FORMATS:
+        cond, value = x.rlike(shape), F.try_to_date(x, pattern)
+        branches = F.when(cond, value) if branches is None else branches.when(cond, value)
+    return F.when(x.rlike(_DATE_LIKE), branches)
 
 
 def month_end(d: Column) -> Column:

@@ -20,8 +20,8 @@ def normalize_status(dod: Column) -> Column:
 
 
 def status_date(status: Column) -> Column:
-    """The date the whole status denotes, else null."""
-    return parse_date(status)
+    """The date the whole (normalised, so already trimmed) status denotes, else null."""
+    return parse_date(status, trimmed=True)
 
 
 def is_dead(status: Column, pattern: str = DEAD_PATTERN) -> Column:

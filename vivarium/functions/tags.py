@@ -11,8 +11,9 @@ from vivarium.functions.text import is_all_digits, strip_ws
 
 def tag_clean(tag: Column) -> Column:
     """Digits of the trimmed tag joined in order; a tag that is all digits keeps
-    its leading zeros; no digit at all (or null) gives null."""
-    return F.nullif(F.regexp_replace(strip_ws(tag), r"[^0-9]", ""), F.lit(""))
+    its leading zeros; no digit at all (or null) gives null.  (Removing every
+    non-digit also removes the surrounding white space.)"""
+    return F.nullif(F.regexp_replace(tag, r"[^0-9]", ""), F.lit(""))
 
 
 def tag_label(tag: Column) -> Column:

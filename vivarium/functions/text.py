@@ -3,13 +3,15 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Leading or trailing white space (space, tab, CR, LF, vertical tab, form feed).
-_EDGE_WS = r"^\s+|\s+$"
+# White space removed from both ends of typed text: space, tab, LF, CR,
+# vertical tab and form feed.
+WHITESPACE = " \t\n\r\x0b\x0c"
 
 
 def strip_ws(c: Column) -> Column:
-    """Remove white space from both ends; Spark's ``trim`` only removes spaces."""
-    return F.regexp_replace(c, _EDGE_WS, "")
+    """Remove white space from both ends (Spark's one-argument ``trim`` only
+    removes spaces); a character-set trim, no regular expression."""
+    return F.btrim(c, F.lit(WHITESPACE))
 
 
 def is_all_digits(c: Column) -> Column:

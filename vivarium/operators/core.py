@@ -76,42 +76,81 @@ def first_seen_lists(
     keys: Sequence[str],
     order: Column | str,
     lists: dict,
+    totals: dict | None = None,
     aggs: Sequence[Column] = (),
     null_safe_keys: bool = False,
 ) -> DataFrame:
     """One row per ``keys`` group with, for every ``lists`` entry (name to Column),
-    the distinct values in first-seen order by ``order`` (null kept once), plus
-    the scalar aggregates ``aggs``.
+    the distinct values in first-seen order by ``order`` (null kept once).
 
-    Each list is built in two steps: first one row per (group, list, value) with
-    the value's earliest order key, which Spark pre-aggregates before the
+    ``totals`` adds per-group figures computed in the same pass: name to
+    (kind, Column) with kind ``rows``, ``count``, ``sum``, ``min``, ``max`` or
+    ``avg``.  ``aggs`` are further aggregate Columns (such as distinct counts),
+    computed separately and joined on the keys.
+
+    Each list is built in two steps: first one row per (group, list, value)
+    with the value's earliest order key, which Spark pre-aggregates before the
     shuffle; then the few distinct values per group are sorted by that key.  A
-    hot group therefore ships only its distinct values, never all of its rows."""
+    hot group therefore ships only its distinct values, never all of its rows.
+    Every input row gives exactly one entry of the first list, so the totals
+    are partial aggregates over those entries, summed up in the second step."""
     keys = list(keys)
+    totals = dict(totals or {})
     order = F.col(order) if isinstance(order, str) else order
     names = list(lists)
+    types = {n: _type_of(df, lists[n]) for n in names}
     entries = F.array(*[
-        F.struct(
-            F.lit(i).alias("i"),
-            *[(lists[n] if j == i else F.lit(None).cast(_type_of(df, lists[n]))).alias(f"v{j}")
-              for j, n in enumerate(names)],
-        )
-        for i, n in enumerate(names)
-    ])
-    long = df.select(*keys, order.alias("_o"), F.explode(entries).alias("_e"))
-    firsts = long.groupBy(*keys, "_e").agg(F.min("_o").alias("_o"))
-    collected = firsts.groupBy(*keys).agg(*[
-        F.array_sort(F.collect_list(F.when(F.col("_e.i") == i, F.struct(F.col("_o"), F.col(f"_e.v{i}").alias("v"))))).alias(f"_l{i}")
-        for i, _ in enumerate(names)
-    ])
-    collected = collected.select(*keys, *[
-        F.transform(F.col(f"_l{i}"), lambda s: s["v"]).alias(n) for i, n in enumerate(names)
+        F.struct(F.lit(i).alias("i"), lists[n].cast("string").alias("v")) for i, n in enumerate(names)
     ])
+    total_inputs = [
+        (F.lit(1) if kind == "rows" else col).alias(f"_t{j}")
+        for j, (kind, col) in enumerate(totals.values())
+    ]
+    long = df.select(*keys, order.alias("_o"), *total_inputs, F.explode(entries).alias("_e"))
+    first_list = F.col("_e.i") == 0
+    partial = []
+    for j, (kind, _) in enumerate(totals.values()):
+        t = F.when(first_list, F.col(f"_t{j}"))
+        if kind in ("rows", "count", "avg"):
+            partial.append(F.count(t).alias(f"_c{j}"))
+        if kind in ("sum", "avg"):
+            partial.append(F.sum(t).alias(f"_s{j}"))
+        if kind == "min":
+            partial.append(F.min(t).alias(f"_m{j}"))
+        if kind == "max":
+            partial.append(F.max(t).alias(f"_m{j}"))
+    firsts = long.groupBy(*keys, F.col("_e.i").alias("_i"), F.col("_e.v").alias("_v")).agg(
+        F.min("_o").alias("_o"), *partial
+    )
+    final = []
+    for j, (name, (kind, _)) in enumerate(totals.items()):
+        if kind in ("rows", "count"):
+            final.append(F.sum(f"_c{j}").cast("bigint").alias(name))
+        elif kind == "sum":
+            final.append(F.sum(f"_s{j}").alias(name))
+        elif kind == "avg":
+            final.append((F.sum(f"_s{j}") / F.sum(f"_c{j}")).alias(name))
+        elif kind == "min":
+            final.append(F.min(f"_m{j}").alias(name))
+        elif kind == "max":
+            final.append(F.max(f"_m{j}").alias(name))
+    collected = firsts.groupBy(*keys).agg(
+        *[
+            F.array_sort(F.collect_list(F.when(F.col("_i") == i, F.struct(F.col("_o"), F.col("_v"))))).alias(f"_l{i}")
+            for i, _ in enumerate(names)
+        ],
+        *final,
+    )
+    collected = collected.select(
+        *keys,
+        *[F.transform(F.col(f"_l{i}"), lambda x: x["_v"].cast(types[n])).alias(n) for i, n in enumerate(names)],
+        *totals.keys(),
+    )
     if not aggs:
         return collected
     scalars = df.groupBy(*keys).agg(*aggs)
     if null_safe_keys:
-        right = collected.select(*[F.col(k).alias(f"_r_{k}") for k in keys], *names)
+        right = collected.select(*[F.col(k).alias(f"_r_{k}") for k in keys], *names, *totals.keys())
         cond = F.lit(True)
         for k in keys:
             cond = cond & scalars[k].eqNullSafe(right[f"_r_{k}"])

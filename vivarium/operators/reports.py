@@ -27,11 +27,11 @@ def cage_consolidation(living: DataFrame) -> DataFrame:
             "lineages": F.col("lineage"),
             "dobs": F.col("dob_clean"),
         },
-        aggs=[
-            F.count(F.lit(1)).alias("cage_size"),
-            F.max("disp_count").cast("double").alias("disp_count"),
-            F.max("disp_percent").alias("disp_percent"),
-        ],
+        totals={
+            "cage_size": ("rows", None),
+            "disp_count": ("max", F.col("disp_count").cast("double")),
+            "disp_percent": ("max", F.col("disp_percent")),
+        },
     )
     report = with_position(report, "report_order", [F.col("disp_percent").desc(), F.col("cage").asc()])
     return report.select(
@@ -49,11 +49,11 @@ def female_consolidation(living: DataFrame) -> DataFrame:
         ["cage", "status"],
         "sheet_row",
         {"tags": F.col("tag"), "colors": F.col("color"), "ears": F.col("ear"), "lineages": F.col("lineage")},
-        aggs=[
-            F.count(F.lit(1)).alias("grp_size"),
-            F.avg("cage_size").alias("cage_size"),
-            F.avg("disp_percent").alias("disp_percent"),
-        ],
+        totals={
+            "grp_size": ("rows", None),
+            "cage_size": ("avg", F.col("cage_size")),
+            "disp_percent": ("avg", F.col("disp_percent")),
+        },
     ).select("cage", "status", "grp_size", "cage_size", "disp_percent", "tags", "colors", "ears", "lineages")
 
 
@@ -100,7 +100,7 @@ def breeder_cage_roster(living_geno: DataFrame, mark: str = "breeder") -> DataFr
         ["cage"],
         "sheet_row",
         {"sexes": F.col("sex"), "tags": F.col("tag"), "lineages": F.col("lineage")},
-        aggs=[F.count(F.lit(1)).alias("n_animals"), F.avg("summed_hgrnas_active").alias("mean_active")],
+        totals={"n_animals": ("rows", None), "mean_active": ("avg", F.col("summed_hgrnas_active"))},
     ).select("cage", "n_animals", "mean_active", "sexes", "tags", "lineages")
 
 
@@ -110,11 +110,8 @@ def status_rollup(living: DataFrame) -> DataFrame:
         ["status"],
         "sheet_row",
         {"lineages": F.col("lineage")},
-        aggs=[
-            F.count(F.lit(1)).alias("n_rows"),
-            F.count_distinct("cage").alias("n_cages"),
-            F.count_distinct("tag").alias("n_tags"),
-        ],
+        totals={"n_rows": ("rows", None)},
+        aggs=[F.count_distinct("cage").alias("n_cages"), F.count_distinct("tag").alias("n_tags")],
     ).select("status", "n_rows", "n_cages", "n_tags", "lineages")
 
 
@@ -153,11 +150,11 @@ def female_availability(living: DataFrame, born_after: str = "2021-06-01", exclu
         ["lineage"],
         newest_first,
         {"tags": F.col("tag"), "statuses": F.col("status")},
-        aggs=[
-            F.count("tag").alias("n_tags"),
-            F.min("dob_clean").alias("first_dob"),
-            F.max("dob_clean").alias("last_dob"),
-        ],
+        totals={
+            "n_tags": ("count", F.col("tag")),
+            "first_dob": ("min", F.col("dob_clean")),
+            "last_dob": ("max", F.col("dob_clean")),
+        },
     ).select("lineage", "n_tags", "first_dob", "last_dob", "tags", "statuses")
 
 
@@ -177,11 +174,11 @@ def transgene_summary(living: DataFrame, lineage_mark: str = "fCas9") -> DataFra
         ["sex", "status", "fcas", "transgene"],
         "sheet_row",
         {"tags": F.col("tag"), "cages": F.col("cage")},
-        aggs=[
-            F.count(F.lit(1)).alias("n_animals"),
-            F.min("dob_clean").alias("first_dob"),
-            F.max("dob_clean").alias("last_dob"),
-        ],
+        totals={
+            "n_animals": ("rows", None),
+            "first_dob": ("min", F.col("dob_clean")),
+            "last_dob": ("max", F.col("dob_clean")),
+        },
     ).select("sex", "status", "fcas", "transgene", "n_animals", "tags", "cages", "first_dob", "last_dob")
 
 
@@ -193,7 +190,7 @@ def genotyping_backlog(living: DataFrame, skip_status: str = "dispensible") -> D
         ["lineage", "cage"],
         "sheet_row",
         {"tags": F.col("tag"), "names": F.col("name")},
-        aggs=[F.count(F.lit(1)).alias("n_animals")],
+        totals={"n_animals": ("rows", None)},
     ).select("lineage", "cage", "n_animals", "tags", "names")
 
 
@@ -398,7 +395,7 @@ def dispensable_cage_rollup(living: DataFrame, threshold: float = 0.2) -> DataFr
         ["cage"],
         "sheet_row",
         {"sexes": F.col("sex"), "colors": F.col("color"), "statuses": F.col("status")},
-        aggs=[F.count(F.lit(1)).alias("cage_size"), F.max("disp_percent").alias("disp_percent")],
+        totals={"cage_size": ("rows", None), "disp_percent": ("max", F.col("disp_percent"))},
     )
 
 

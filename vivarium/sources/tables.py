@@ -70,13 +70,26 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the cluster has cores.
+
+    A table written as one file with one row group is read by one task, so
+    every parsing expression after it would run serially.  A round-robin
+    repartition of such a small input costs one cheap exchange; a large table
+    already has at least one split per core and is returned unchanged."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one table of the data folder with its declared schema."""
     reader = spark.read
     schema = TABLE_SCHEMAS.get(name)
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.parquet(table_path(data_dir, name))
+    return spread(reader.parquet(table_path(data_dir, name)))
 
 
 def colony_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
