@@ -60,9 +60,11 @@ def cage_consolidation_job(spark: SparkSession, out_dir: str, run_date: dt.date,
     return out
 
 
-def colony_import_job(spark: SparkSession, export: str, out_dir: str, run_date: dt.date, sep: str = "\t") -> dict:
-    """Clean a delimited master export into the colony table."""
-    raw = delimited.read_delimited(spark, export, sep=sep)
+def colony_import_job(spark: SparkSession, export: str, out_dir: str, run_date: dt.date, sep: str = "\t",
+                      skip: int = 0) -> dict:
+    """Clean a delimited master export into the colony table; ``skip`` leading
+    lines of every export file (a title block) are not part of the table."""
+    raw = delimited.read_delimited(spark, export, sep=sep, skip=skip)
     read = _counts(raw)
     nonblank = colony.drop_blank_rows(raw)
     after_blank = _counts(nonblank)
@@ -211,6 +213,8 @@ def main(argv=None) -> dict:
     p.add_argument("--out", required=True, help="output folder")
     p.add_argument("--date", help="run date yyyy-mm-dd (names the outputs); default today")
     p.add_argument("--export", help="delimited export of the live sheet")
+    p.add_argument("--sep", default="\t", help="field separator of the export (default tab)")
+    p.add_argument("--skip", type=int, default=0, help="leading lines of each export file above its header")
     p.add_argument("--manifests", help="folder of breeding manifest TSV files")
     p.add_argument("--workbooks", help="folder of plate workbooks (.xlsx)")
     p.add_argument("--master", help="Spark master, e.g. local[8]; default from the environment")
@@ -220,7 +224,7 @@ def main(argv=None) -> dict:
     run_date = dt.date.fromisoformat(a.date) if a.date else dt.date.today()
     kwargs = {"out_dir": a.out}
     if a.job == "colony-import":
-        result = colony_import_job(spark, a.export, a.out, run_date)
+        result = colony_import_job(spark, a.export, a.out, run_date, sep=a.sep, skip=a.skip)
     elif a.job == "cage-consolidation":
         result = cage_consolidation_job(spark, a.out, run_date, data_dir=a.data, export=a.export)
     elif a.job == "breeder-check":

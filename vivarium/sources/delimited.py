@@ -5,6 +5,7 @@ names, and rows whose data cells are all empty are left for the caller."""
 
 from __future__ import annotations
 
+import csv
 import re
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,17 +27,22 @@ def read_delimited(
     sep: str = "\t",
     comment: str | None = "#",
     null_tokens=("",),
+    skip: int = 0,
 ) -> DataFrame:
     """Read headed delimited files as all-text columns named like the sheet.
 
-    Lines starting with ``comment`` are skipped.  ``sheet_row`` is kept when
-    the export has it, otherwise it is the row's order in the scan."""
-    reader = spark.read.option("header", True).option("sep", sep).option("inferSchema", False)
-    if comment:
-        reader = reader.option("comment", comment)
-    if null_tokens:
-        reader = reader.option("nullValue", null_tokens[0])
-    df = reader.csv(path)
+    Lines starting with ``comment`` are skipped.  ``skip`` drops that many
+    leading lines of every file (a title block above the header).  ``sheet_row``
+    is kept when the export has it, otherwise it is the row's order in the scan."""
+    if skip > 0:
+        df = _read_after_skip(spark, path, sep, comment, null_tokens[0] if null_tokens else None, skip)
+    else:
+        reader = spark.read.option("header", True).option("sep", sep).option("inferSchema", False)
+        if comment:
+            reader = reader.option("comment", comment)
+        if null_tokens:
+            reader = reader.option("nullValue", null_tokens[0])
+        df = reader.csv(path)
     df = df.toDF(*[column_name(c) for c in df.columns])
     for token in null_tokens[1:]:
         df = df.replace(token, None)
@@ -49,3 +55,56 @@ def read_delimited(
             df = df.withColumn(c, F.lit(None).cast("string"))
     extra = [c for c in df.columns if c not in SHEET_COLUMNS and c != "sheet_row"]
     return df.select("sheet_row", *SHEET_COLUMNS, *extra)
+
+
+def numbered_leading_lines(lines: DataFrame) -> DataFrame:
+    """Add ``line_no``, the line's number in its file (from 0), to the lines of
+    each file's first split; later splits get null.
+
+    A file's first split is read, in order, by one task, possibly together with
+    other small files.  The scan's monotonically increasing id counts rows
+    within a task, so a line's number is its id minus the smallest id of its
+    file in that task: one row per (task, file) is aggregated and joined back,
+    and no file is ever gathered into one row or one task."""
+    tagged = lines.select(
+        "*",
+        F.col("_metadata.file_path").alias("_file"),
+        (F.col("_metadata.file_block_start") == 0).alias("_first_split"),
+        F.spark_partition_id().alias("_pid"),
+        F.monotonically_increasing_id().alias("_mono"),
+    )
+    starts = (
+        tagged.where("_first_split")
+        .groupBy("_pid", "_file")
+        .agg(F.min("_mono").alias("_mono0"))
+    )
+    return (
+        tagged.join(starts, ["_pid", "_file"], "left")
+        .withColumn("line_no", F.when(F.col("_first_split"), F.col("_mono") - F.col("_mono0")))
+        .drop("_pid", "_first_split", "_mono", "_mono0")
+        .withColumnRenamed("_file", "file_path")
+    )
+
+
+def _read_after_skip(spark: SparkSession, path: str, sep: str, comment: str | None,
+                     null_token: str | None, skip: int) -> DataFrame:
+    """Headed delimited files whose first ``skip`` lines are not part of the table.
+
+    The files are read as lines, each file's leading lines are numbered, the
+    header is line ``skip`` of a file and the rows after it are parsed with
+    ``from_csv`` (a quoted field cannot span lines on this path)."""
+    lines = numbered_leading_lines(spark.read.text(path))
+    body = lines.where(F.col("line_no").isNull() | (F.col("line_no") > skip)).where(F.col("value") != "")
+    if comment:
+        body = body.where(~F.col("value").startswith(comment))
+    header = lines.where(F.col("line_no") == skip).select("value").limit(1).collect()
+    if not header:
+        raise ValueError(f"no header line after {skip} skipped lines in {path}")
+    names = next(csv.reader([header[0]["value"]], delimiter=sep))
+    fields = [f"_c{i}" for i in range(len(names))]
+    options = {"sep": sep}
+    if null_token is not None:
+        options["nullValue"] = null_token
+    schema = ", ".join(f"{f} STRING" for f in fields)
+    parsed = body.select(F.from_csv(F.col("value"), schema, options).alias("_r"))
+    return parsed.select(*[F.col(f"_r.{f}").alias(n) for f, n in zip(fields, names)])
