@@ -65,3 +65,44 @@ def test_lateness(spark):
            for r in updates.update_lateness(edits(spark, EDITS)).collect()}
     assert got["tablet"] == (1, 1, 29 * 3600.0, 1)
     assert got["sheet"][0] == 4 and got["sheet"][3] == 0
+
+
+def test_cage_moves(spark):
+    # Made-up cage edits: a re-delivered move, a repeat of the current cage,
+    # edits arriving out of order, an animal not on the sheet and a null tag.
+    rows = [
+        (10, "t10", "C5", None, h(3), h(3), "sheet"),
+        (11, "10", "C5", None, h(4), h(9), "tablet"),
+        (12, "10", "C7", None, h(5), h(5), "sheet"),
+        (12, "10", "C7", None, h(5), h(6), "sheet"),
+        (13, "10", None, "hold", h(6), h(6), "sheet"),
+        (14, " 10", "C1", None, h(1), h(20), "bulk"),
+        (15, "11", "C2", None, h(2), h(2), "sheet"),
+        (16, "77", "C4", None, h(2), h(2), "sheet"),
+        (17, None, "C8", None, h(2), h(2), "sheet"),
+    ]
+    got = sorted(
+        (r.tag_clean, r.seq, r.from_cage, r.to_cage, r.update_id)
+        for r in updates.cage_moves(colony(spark), edits(spark, rows)).collect()
+    )
+    assert got == [
+        ("10", 2, "C1", "C5", 10),
+        ("10", 4, "C5", "C7", 12),
+        ("77", 1, None, "C4", 16),
+    ]
+
+
+def test_cage_moves_match_a_lag_over_one_hot_animal(spark):
+    # Made up for the test: one animal carries most edits, cycling over cages.
+    rows = [(i, "500", f"C{(i * 7) % 5}", None, h(i % 97) + dt.timedelta(seconds=i), h(200), "sheet")
+            for i in range(1, 400)]
+    rows += [(1000 + i, str(600 + i), "C0", None, h(i), h(i), "sheet") for i in range(20)]
+    moves = updates.cage_moves(sheet(spark, [{"tag": "500", "cage": "C0"}]), edits(spark, rows)).collect()
+    hot = sorted((r for r in rows if r[1] == "500"), key=lambda r: (r[4], r[0]))
+    want, prev = [], "C0"
+    for n, r in enumerate(hot, start=1):
+        if r[2] != prev:
+            want.append((n, prev, r[2], r[0]))
+        prev = r[2]
+    assert sorted((r.seq, r.from_cage, r.to_cage, r.update_id) for r in moves if r.tag_clean == "500") == want
+    assert sum(1 for r in moves if r.tag_clean != "500") == 20

@@ -104,3 +104,35 @@ def update_lateness(updates: DataFrame, late_after_seconds: int = 86400) -> Data
         F.max(delay).alias("max_delay_seconds"),
         F.sum(F.col("_copies") - 1).cast("bigint").alias("n_redelivered"),
     )
+
+
+def cage_moves(sheet: DataFrame, updates: DataFrame) -> DataFrame:
+    """Per animal, every cage edit that moved it, in the order the edits were
+    made: the cage it left (the previous cage edit of the same tag, or the
+    sheet's cage for the first edit) and the cage it entered.  An edit that
+    repeats the current cage is no move.  ``seq`` is the edit's number among
+    the animal's cage edits.
+
+    The previous edit is found by an equi-join on (tag, seq - 1) rather than a
+    window over the tag, so an animal with very many edits is spread over many
+    tasks.  The sheet's cage of a tag is its first row's cage (a min-aggregate)."""
+    edits = distinct_updates(updates).where(F.col("key").isNotNull() & F.col("cage").isNotNull())
+    numbered = with_position(edits, "seq", [F.col("recorded_at"), F.col("update_id")], partition_by=["key"])
+    previous = numbered.select("key", (F.col("seq") + 1).alias("seq"), F.col("cage").alias("_prev_cage"))
+    on_sheet = (
+        sheet.select(tag_clean(F.col("tag")).alias("key"), "sheet_row", "cage")
+        .where(F.col("key").isNotNull())
+        .groupBy("key")
+        .agg(F.min(F.struct("sheet_row", "cage")).alias("_first"))
+        .select("key", F.col("_first.cage").alias("_sheet_cage"))
+    )
+    joined = numbered.join(previous, ["key", "seq"], "left").join(on_sheet, "key", "left")
+    left = F.when(F.col("seq") == 1, F.col("_sheet_cage")).otherwise(F.col("_prev_cage"))
+    return (
+        joined.withColumn("from_cage", left)
+        .where(~F.col("from_cage").eqNullSafe(F.col("cage")))
+        .select(
+            F.col("key").alias("tag_clean"), "seq", "from_cage", F.col("cage").alias("to_cage"),
+            "recorded_at", "update_id", "source",
+        )
+    )

@@ -765,6 +765,19 @@ SELECT k AS tag_clean, update_id, row_number() OVER (PARTITION BY k ORDER BY rec
        recorded_at, received_at, dod, cage, source
 FROM u WHERE k IS NOT NULL"""
 
+CAGE_MOVES = f"""WITH u AS (SELECT DISTINCT ON (update_id) *, {_tag_clean('tag')} AS k FROM status_updates ORDER BY update_id),
+e AS (SELECT k, update_id, cage, recorded_at, source,
+             row_number() OVER (PARTITION BY k ORDER BY recorded_at, update_id) AS seq,
+             lag(cage) OVER (PARTITION BY k ORDER BY recorded_at, update_id) AS prev
+      FROM u WHERE k IS NOT NULL AND cage IS NOT NULL),
+s AS (SELECT {_tag_clean('tag')} AS k, cage,
+             row_number() OVER (PARTITION BY {_tag_clean('tag')} ORDER BY sheet_row) AS r
+      FROM colony_sheet),
+m AS (SELECT e.*, CASE WHEN e.seq = 1 THEN s.cage ELSE e.prev END AS from_cage
+      FROM e LEFT JOIN s ON e.k = s.k AND s.r = 1)
+SELECT k AS tag_clean, seq, from_cage, cage AS to_cage, recorded_at, update_id, source
+FROM m WHERE from_cage IS DISTINCT FROM cage"""
+
 UPDATE_LATENESS = """WITH c AS (SELECT source, update_id, count(*) AS copies,
                   max(epoch_us(received_at) - epoch_us(recorded_at)) / 1e6 AS delay
            FROM status_updates GROUP BY source, update_id)

@@ -408,6 +408,10 @@ def status_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return updates.status_history(tables.status_updates(spark, data_dir))
 
 
+def cage_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+    return updates.cage_moves(tables.colony_sheet(spark, data_dir), tables.status_updates(spark, data_dir))
+
+
 def update_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     return updates.update_lateness(tables.status_updates(spark, data_dir))
 
