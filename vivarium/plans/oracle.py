@@ -558,6 +558,34 @@ SELECT b.tag, count(l.sheet_row) AS n_offspring_rows, count(DISTINCT l.tag_clean
        min(l.dob_clean) AS first_birth, max(l.dob_clean) AS last_birth
 FROM breeders b LEFT JOIN links l USING (tag) GROUP BY b.tag"""
 
+BREEDING_PAIR_HISTORY = f"""WITH {_HISTORY}, {_slots_cte()},
+lines AS (
+    SELECT file_id, line_no, max(tag) FILTER (WHERE slot = 'Male') AS male,
+           list_sort(list_distinct(coalesce(list(tag) FILTER (WHERE slot <> 'Male' AND tag IS NOT NULL),
+                                            []::VARCHAR[]))) AS females,
+           max(path_date) AS path_date
+    FROM slots GROUP BY file_id, line_no),
+pg AS (
+    SELECT male, females,
+           min(coalesce(try_strptime(path_date, '%Y-%m-%d'), try_strptime(path_date, '%y%m%d'))::DATE) AS first_listed,
+           max(coalesce(try_strptime(path_date, '%Y-%m-%d'), try_strptime(path_date, '%y%m%d'))::DATE) AS last_listed,
+           count(DISTINCT file_id) AS n_manifests
+    FROM lines WHERE male IS NOT NULL OR len(females) > 0 GROUP BY male, females),
+gm AS (SELECT male, females, first_listed, unnest(females) AS mother_key FROM pg),
+pups AS (
+    SELECT DISTINCT sheet, sheet_row, dob_clean, trim({_strip('piece')}, 't') AS mother_key
+    FROM (SELECT sheet, sheet_row, dob_clean, unnest(string_split(mother, '/')) AS piece
+          FROM hist WHERE mother IS NOT NULL AND dob_clean IS NOT NULL)),
+lit AS (
+    SELECT gm.male, gm.females, count(DISTINCT (p.mother_key, p.dob_clean)) AS nl,
+           count(DISTINCT (p.sheet, p.sheet_row)) AS np
+    FROM gm JOIN pups p ON gm.mother_key = p.mother_key
+    WHERE p.dob_clean >= gm.first_listed GROUP BY gm.male, gm.females)
+SELECT pg.male, pg.females, pg.first_listed, pg.last_listed, pg.n_manifests,
+       CASE WHEN pg.first_listed IS NOT NULL THEN coalesce(lit.nl, 0) END AS n_litters_since,
+       CASE WHEN pg.first_listed IS NOT NULL THEN coalesce(lit.np, 0) END AS n_pups_since
+FROM pg LEFT JOIN lit ON pg.male IS NOT DISTINCT FROM lit.male AND pg.females = lit.females"""
+
 # -------------------------------------------------------------------- plates
 
 _SAMPLES = f"""samples AS (

@@ -381,6 +381,10 @@ def breeder_productivity(spark: SparkSession, data_dir: str) -> DataFrame:
     return breeding.breeder_productivity(_history(spark, data_dir), _slots(spark, data_dir))
 
 
+def breeding_pair_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return breeding.breeding_pair_history(_slots(spark, data_dir), _history(spark, data_dir))
+
+
 def duplicate_animal_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.duplicate_animal_rows(tables.colony_sheet(spark, data_dir))
 
