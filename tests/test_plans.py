@@ -33,3 +33,10 @@ def test_cage_report_gathers_only_partition_counts(spark, data_root):
     gathers = [i for i, line in enumerate(lines) if "Exchange SinglePartition" in line]
     assert gathers
     assert all("HashAggregate" in lines[i + 1] for i in gathers)
+
+
+def test_pedigree_reads_the_sheets_once(spark, data_root):
+    """The hops and union branches read the checkpointed link table, not the sheets."""
+    text = plan_text(queries.pedigree_three_generations(spark, f"{data_root}/sf0.001"))
+    assert "Scan parquet" not in text
+    assert "Scan ExistingRDD" in text
