@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vivarium.llm import decontaminate, sharding, substring_dedup
+from vivarium.llm import decontaminate, jaccard_join, sharding, substring_dedup
 
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -40,3 +40,9 @@ def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its group of documents that share nine tenths of their three-word shingles."""
+    docs = read(spark, data_dir, "documents")
+    return jaccard_join.near_duplicates(docs, n=3, percent=90).select("doc_id", "n_shingles", "component_id", "n_links")
