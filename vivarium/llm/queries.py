@@ -4,10 +4,10 @@ Each function takes (spark, data_dir), reads the whole table it is about and ret
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vivarium.llm import decontaminate, jaccard_join, sharding, substring_dedup
+from vivarium.llm import decontaminate, jaccard_join, language_id, sharding, substring_dedup
 
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -46,3 +46,18 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its group of documents that share nine tenths of their three-word shingles."""
     docs = read(spark, data_dir, "documents")
     return jaccard_join.near_duplicates(docs, n=3, percent=90).select("doc_id", "n_shingles", "component_id", "n_links")
+
+
+def _fold(id_col: str, folds: int) -> Column:
+    """A document's fold, from its id alone."""
+    return F.crc32(F.coalesce(F.col(id_col).cast("string"), F.lit(""))) % folds
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: the language predicted from its text by a network that learned on two thirds
+    of the documents; ``held_out`` marks the others."""
+    docs = read(spark, data_dir, "documents").select("doc_id", "text", "lang")
+    held_out = _fold("doc_id", 3) == 1
+    tagger = language_id.fit_languages(docs.where(~held_out))
+    predicted = language_id.predict_languages(docs.select("doc_id", "text", held_out.alias("held_out")), tagger)
+    return predicted.select("doc_id", "held_out", "lang_pred", "score")
