@@ -7,7 +7,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vivarium.llm import decontaminate, jaccard_join, language_id, sharding, substring_dedup
+from vivarium.llm import decontaminate, jaccard_join, language_id, quality, sharding, substring_dedup, toxicity, vector_search
+from vivarium.llm.labelled import labelled_documents
 
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -61,3 +62,32 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     tagger = language_id.fit_languages(docs.where(~held_out))
     predicted = language_id.predict_languages(docs.select("doc_id", "text", held_out.alias("held_out")), tagger)
     return predicted.select("doc_id", "held_out", "lang_pred", "score")
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: a quality score from 0 to 1 and whether it is good enough; learned from the
+    labels of four fifths of the documents, ``held_out`` marks the others."""
+    docs = read(spark, data_dir, "documents").select("doc_id", "text")
+    labels = read(spark, data_dir, "labels").where(_fold("doc_id", 5) != 0)
+    model = quality.fit_quality(labelled_documents(docs, labels, ["quality"], quality.SAMPLE_ROWS))
+    scored = quality.score_quality(docs.withColumn("held_out", _fold("doc_id", 5) == 0), model)
+    return scored.select("doc_id", "held_out", "score", "predicted")
+
+
+def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: the probability that it is toxic and the decision; a chain that first judges
+    quality, learned from the labels of four fifths of the documents."""
+    docs = read(spark, data_dir, "documents").select("doc_id", "text")
+    categories = ["quality", "toxic"]
+    labels = read(spark, data_dir, "labels").where(_fold("doc_id", 5) != 0)
+    chain = toxicity.fit_toxicity(labelled_documents(docs, labels, categories, toxicity.SAMPLE_ROWS), categories)
+    scored = toxicity.score_toxicity(docs.withColumn("held_out", _fold("doc_id", 5) == 0), chain)
+    return scored.select(
+        "doc_id", "held_out", F.col("toxic_score").alias("score"), (F.col("toxic_score") >= toxicity.FLAG).cast("int").alias("predicted")
+    )
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest embeddings of every twentieth one, by inner product."""
+    vectors = read(spark, data_dir, "embeddings")
+    return vector_search.nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"), 20)

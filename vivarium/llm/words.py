@@ -67,13 +67,13 @@ class Words:
         edges = np.flatnonzero(inside[1:] != inside[:-1])
         self.start, self.end = edges[0::2], edges[1::2]
         self.first = np.searchsorted(self.start, bounds)
-        self._lower = lower
+        self.lower = lower
         self._hashes: np.ndarray | None = None
 
     @property
     def hashes(self) -> np.ndarray:
         if self._hashes is None:
-            codes = (_LOWER_CODE if self._lower else _BYTE_CODE)[self.data]
+            codes = (_LOWER_CODE if self.lower else _BYTE_CODE)[self.data]
             self._hashes = _run_hashes(codes, self.start, self.end)
         return self._hashes
 
@@ -119,3 +119,16 @@ def word_slices(column: pa.Array | pa.ChunkedArray, lower: bool = False) -> Iter
         data = np.frombuffer(part.buffers()[2], np.uint8)[offset : offset + bounds[-1]]
         yield at, Words(data, bounds, lower)
         at = to
+
+
+def word_pieces(words: Words, beginning: int = 7, ending: int = 3) -> list[np.ndarray]:
+    """For every word three hashes: of the letters it begins with, of the first bytes of these, and
+    of the word's last bytes.  Punctuation after a word does not change the first two."""
+    codes = (_LOWER_CODE if words.lower else _BYTE_CODE)[words.data]
+    start, end = words.start, words.end
+    other = np.flatnonzero((words.data < 128) & ((words.data | np.uint8(32)) - np.uint8(97) > 25))
+    letters = other[np.searchsorted(other, start)] if len(start) else end  # a row ends in a space
+    starts = np.concatenate([start, start, np.maximum(end - ending, start)])
+    ends = np.concatenate([letters, np.minimum(start + beginning, letters), end])
+    kinds = np.repeat(np.arange(3, dtype=np.uint64), len(start))
+    return np.split(mix(_run_hashes(codes, starts, ends) + kinds), 3)
