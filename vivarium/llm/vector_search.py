@@ -15,9 +15,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-ERROR_WIDTH = 4.0  # standard deviations of the estimate's error kept on each side
+CODE_BITS = 256  # at least; shorter vectors are rotated into so many dimensions
+ERROR_WIDTH = 2.5  # standard deviations of the estimate's error kept on each side
 BLOCK_ROWS = 16_384
-QUERY_BITS = 6  # entries of a query's direction are rounded to this many bits
+QUERY_BITS = 4  # entries of a query's direction are rounded to this many bits
 
 
 def rotation(size: int, seed: int = 0) -> np.ndarray:
@@ -30,8 +31,9 @@ class OneBitCodes:
     """Packed signs and correction scalars of the rows of ``vectors``."""
 
     def __init__(self, vectors: np.ndarray, seed: int = 0):
-        self.rows, self.size = vectors.shape
-        self.turn = rotation(self.size, seed)
+        self.rows = len(vectors)
+        self.size = max(CODE_BITS, vectors.shape[1])
+        self.turn = rotation(self.size, seed)[: vectors.shape[1]]
         self.length = np.linalg.norm(vectors, axis=1)
         turned = (vectors / self.length[:, None]) @ self.turn
         self.fit = np.abs(turned).sum(axis=1) / math.sqrt(self.size)  # inner product with the code
@@ -57,7 +59,7 @@ class OneBitCodes:
         signed = 2 * (step * total + low * ones) - (step * level.sum() + low * self.size)
         guess = signed / math.sqrt(self.size) / self.fit
         spread = np.sqrt(np.maximum(1 - self.fit**2, 0)) / self.fit / math.sqrt(max(self.size - 1, 1))
-        error = ERROR_WIDTH * spread + step * math.sqrt(self.size) / 2 / self.fit / math.sqrt(3)
+        error = ERROR_WIDTH * (spread + step / math.sqrt(12) / self.fit)
         return guess * self.length * norm, error * self.length * norm
 
 
