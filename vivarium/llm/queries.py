@@ -4,10 +4,12 @@ Each function takes (spark, data_dir), reads the whole table it is about and ret
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vivarium.llm import decontaminate, jaccard_join, language_id, quality, sharding, substring_dedup, toxicity, vector_search
+from vivarium.llm import bpe, decontaminate, jaccard_join, language_id, quality, sharding, substring_dedup, toxicity, vector_search
 from vivarium.llm.labelled import labelled_documents
 
 
@@ -91,3 +93,14 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 nearest embeddings of every twentieth one, by inner product."""
     vectors = read(spark, data_dir, "embeddings")
     return vector_search.nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"), 20)
+
+
+def document_tokens(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
+    """Per document: the number of its tokens, and digests of their ids and of the decoded text."""
+    docs = read(spark, data_dir, "documents").select("doc_id", "text")
+    lexicon = bpe.build_lexicon(docs, tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    decoded = bpe.decode(bpe.encode(docs, lexicon).select("doc_id", "ids"), lexicon)
+    return decoded.select(
+        "doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"),
+    )

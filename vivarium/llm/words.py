@@ -54,6 +54,11 @@ def _run_hashes(codes: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.nda
     return mix((sums[end] - sums[start]) * _power(_INVERSE, len(codes) + 1)[start] + (end - start).astype(np.uint64))
 
 
+def run_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Hash of the bytes ``data[start:end]`` for each pair of bounds."""
+    return _run_hashes(_BYTE_CODE[data], start, end)
+
+
 class Words:
     """The words of consecutive rows.
 
