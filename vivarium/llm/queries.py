@@ -9,7 +9,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vivarium.llm import bpe, decontaminate, jaccard_join, language_id, quality, sharding, substring_dedup, toxicity, vector_search
+from vivarium.llm import bpe, decontaminate, jaccard_join, language_id, main_text, quality, sharding, substring_dedup, toxicity, vector_search
 from vivarium.llm.labelled import labelled_documents
 
 
@@ -104,3 +104,10 @@ def document_tokens(spark: SparkSession, data_dir: str, tokenizer: str | None =
         "doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = read(spark, data_dir, "pages").select("page_id", "url", "html")
+    found = main_text.extract_main_text(pages, main_text.fit_field())
+    return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
