@@ -166,7 +166,7 @@ def remove_repeats(
         return out
 
     def send_windows(key: tuple, table: pa.Table, replies: pa.Table) -> pa.Table:
-        return _messages(key[0].as_py(), 2, [h for _, h in candidates(table["text"], replies)], parts)
+        return _messages(key[0].as_py(), 2, [h for _, h in candidates(table[text_col], replies)], parts)
 
     def cut(key: tuple, table: pa.Table, replies: pa.Table) -> pa.Table:
         text = table[text_col]
@@ -195,8 +195,8 @@ def remove_repeats(
     texts = docs.select(dealt, F.col(text_col).alias("text"))
     halves = texts.groupBy("_block").applyInArrow(send_halves, _MESSAGE)
     replies = halves.groupBy("part").applyInArrow(_answer, _REPLY).checkpoint()
-    windows = texts.groupBy("_block").cogroup(replies.groupBy("_block")).applyInArrow(send_windows, _MESSAGE)
+    whole = docs.select("*", dealt)  # the same for both steps, so that its shuffle is written once
+    windows = whole.groupBy("_block").cogroup(replies.groupBy("_block")).applyInArrow(send_windows, _MESSAGE)
     replies = replies.union(windows.groupBy("part").applyInArrow(_answer, _REPLY))
     schema = T.StructType([*docs.schema, T.StructField("n_words", T.LongType()), T.StructField("n_removed", T.LongType())])
-    whole = docs.select("*", dealt)
     return whole.groupBy("_block").cogroup(replies.groupBy("_block")).applyInArrow(cut, schema)
