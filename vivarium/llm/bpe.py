@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vivarium.llm.words import run_hashes
+from vivarium.session import checkpoint_root
 
 LEXICON_WORDS = 50_000
 SLICE_CHARS = 2_000_000
@@ -274,12 +275,22 @@ def count_words(docs: DataFrame, vocabulary: Vocabulary, text_col: str = "text")
 
 
 def build_lexicon(docs: DataFrame, tokenizer: str, text_col: str = "text", words: int = LEXICON_WORDS) -> str:
-    """Compile the ``words`` most frequent words of ``docs`` and send the file to all executors.
+    """Compile up to ``words`` of the most frequent words of ``docs`` and send the file to all executors.
     Returns the file's name, for ``encode`` and ``decode``."""
     with open(tokenizer, encoding="utf-8") as file:
         content = file.read()
     vocabulary = Vocabulary(content)
-    rows = count_words(docs, vocabulary, text_col).orderBy(F.desc("count"), "word").limit(words).collect()
+    checkpoint_root(docs.sparkSession)
+    counted = count_words(docs, vocabulary, text_col).checkpoint()
+    # Words are taken in classes of similar frequency while they fit, so that no task sends more.
+    level = F.floor(F.log2("count") * 16)
+    least, total = None, 0
+    for row in counted.groupBy(level.alias("level")).agg(F.count("*").alias("n")).orderBy(F.desc("level")).collect():
+        total += row["n"]
+        if total > words:
+            break
+        least = row["level"]
+    rows = counted.where(level >= F.lit(least)).select("word").collect()
     lexicon = sorted(bytes(r["word"]) for r in rows if r["word"][0] != 0xED)
     end = np.cumsum([len(w) for w in lexicon], dtype=np.int64)
     ids, count = vocabulary.merge(
