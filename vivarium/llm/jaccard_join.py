@@ -238,9 +238,9 @@ def keep_one(
 ) -> DataFrame:
     """One document of each group of ``near_duplicates``, the one with the smallest id, with all its
     columns.  Null and empty texts are kept; of rows with one id and text, one is."""
-    first = near_duplicates(docs, id_col, text_col, n, percent).where("first").select(
-        F.col(id_col).alias("_id"), F.col("text_hash").alias("_hash")
-    ).distinct()
-    hashed = docs.withColumn("_text_hash", F.xxhash64(text_col))
-    kept = hashed.join(first, hashed[id_col].eqNullSafe(first["_id"]) & (hashed["_text_hash"] == first["_hash"]), "left_semi")
-    return kept.dropDuplicates([id_col, "_text_hash"]).drop("_text_hash")
+    keys = [F.xxhash64(id_col).alias("_id_hash"), F.col("text_hash").alias("_text_hash")]
+    first = near_duplicates(docs, id_col, text_col, n, percent).where("first").select(*keys)
+    # The join and the removal of repeated rows use the same plain keys and so one shuffle of the text.
+    hashed = docs.withColumns({"_id_hash": F.xxhash64(id_col), "_text_hash": F.xxhash64(text_col)})
+    kept = hashed.join(first, ["_id_hash", "_text_hash"], "left_semi").dropDuplicates(["_id_hash", "_text_hash"])
+    return kept.select(*docs.columns)
