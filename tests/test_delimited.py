@@ -67,7 +67,7 @@ def test_skip_leading_lines_of_every_file(spark, scratch, small_splits):
         p = os.path.join(folder, f"part-{k}.tsv")
         _write(p, ["Colony export", f"batch {k}"], _rows(f"{k}-", n))
         files.append(p)
-    df = delimited.read_delimited(spark, folder, skip=2)
+    df = delimited.read_delimited(spark, folder, skip=2, comment="#")
     cols = ["tag", "cage", "sex", "dob", "lineage", "notebook_info"]
     got = df.select(*cols).collect()
     want = [tuple(r[c] for c in cols) for r in _expected(files, 2)]
@@ -95,7 +95,7 @@ def test_numbered_leading_lines_match_file_order(spark, scratch, small_splits):
 def test_skip_zero_keeps_the_csv_reader(spark, scratch):
     p = os.path.join(scratch, "plain.tsv")
     _write(p, [], _rows("p", 6))
-    got = delimited.read_delimited(spark, p).select("tag", "sex").collect()
+    got = delimited.read_delimited(spark, p, comment="#").select("tag", "sex").collect()
     assert normalize(got) == normalize([(r["tag"], r["sex"]) for r in _expected([p], 0)])
 
 

@@ -10,7 +10,7 @@ from vivarium.functions.dates import parse_date
 from vivarium.functions.text import strip_ws
 
 # Marks of a dead animal, searched in the normalised (lower-case) status.  The
-# dots match any character; "Diss" can never match lower-cased text.
+# dots match any character, line breaks too; "Diss" can never match lower-cased text.
 DEAD_PATTERN = "sperm|Diss|f.d.|mia."
 
 
@@ -26,7 +26,7 @@ def status_date(status: Column) -> Column:
 
 def is_dead(status: Column, pattern: str = DEAD_PATTERN) -> Column:
     """Dead when the status is a date or contains a dead mark."""
-    return status_date(status).isNotNull() | status.rlike(pattern)
+    return status_date(status).isNotNull() | status.rlike(f"(?s){pattern}")
 
 
 def is_transferred(status: Column) -> Column:

@@ -14,7 +14,6 @@ from vivarium.functions import (
     normalize_status,
     parse_date,
     plate_id,
-    remap_lineage,
     status_date,
     tag_clean,
     tag_label,
@@ -83,13 +82,14 @@ def with_cage_metrics(df: DataFrame, cage: str = "cage", dispensable: str = "dis
 
     The per-cage totals are an aggregate (partial counts before the shuffle, so
     a crowded cage costs one row per task) joined back on the cage.  Adaptive
-    execution broadcasts the totals when they turn out small and otherwise
-    splits a skewed cage across tasks."""
+    execution broadcasts the totals when they turn out small.  The outer join
+    changes no row, as every caged row has totals, but lets the optimizer drop
+    the whole aggregate where no metric is used.  Rows without a cage go."""
     totals = df.groupBy(cage).agg(
         F.count(F.lit(1)).alias("cage_size"),
         F.count_if(F.col(dispensable)).alias("disp_count"),
     ).withColumn("disp_percent", F.col("disp_count") / F.col("cage_size"))
-    return df.join(totals, cage)
+    return df.where(F.col(cage).isNotNull()).join(totals, cage, "left")
 
 
 def parsed_sheet(sheet: DataFrame) -> DataFrame:
@@ -110,10 +110,6 @@ def living_colony(sheet: DataFrame) -> DataFrame:
     return with_cage_metrics(df)
 
 
-def living_colony_with_genotype(sheet: DataFrame) -> DataFrame:
-    return with_genotype(living_colony(sheet))
-
-
 def drop_blank_rows(df: DataFrame, columns=SHEET_COLUMNS) -> DataFrame:
     """Drop rows whose data cells are all null."""
     return df.na.drop(how="all", subset=list(columns))
@@ -146,7 +142,3 @@ def colony_stats(sheet: DataFrame, alert_at: int = 200) -> DataFrame:
     """Counts over sheet rows that are not dead, null cages included."""
     alive = with_status(sheet).where(~F.col("dead"))
     return colony_counts(alive, alert_at=alert_at)
-
-
-def with_canonical_lineage(df: DataFrame, rules=None, lineage: str = "lineage") -> DataFrame:
-    return df.withColumn("lineage_canonical", remap_lineage(F.col(lineage), rules))

@@ -25,19 +25,27 @@ def read_delimited(
     spark: SparkSession,
     path: str,
     sep: str = "\t",
-    comment: str | None = "#",
+    comment: str | None = None,
     null_tokens=("",),
     skip: int = 0,
+    multi_line: bool = False,
 ) -> DataFrame:
     """Read headed delimited files as all-text columns named like the sheet.
 
-    Lines starting with ``comment`` are skipped.  ``skip`` drops that many
-    leading lines of every file (a title block above the header).  ``sheet_row``
-    is kept when the export has it, otherwise it is the row's order in the scan."""
+    Every line is data unless ``comment`` names a mark that starts lines to skip
+    (a tag may begin with ``#``).  ``skip`` drops that many leading lines of every
+    file (a title block above the header).  All files must have the same header;
+    a file with other or reordered columns is an error.  ``multi_line`` reads
+    quoted cells that hold line breaks, at the price of one task per file.
+    ``sheet_row`` is kept when the export has it, otherwise it is the row's order
+    in the scan."""
     if skip > 0:
+        if multi_line:
+            raise ValueError("cells with line breaks cannot be read below a title block")
         df = _read_after_skip(spark, path, sep, comment, null_tokens[0] if null_tokens else None, skip)
     else:
         reader = spark.read.option("header", True).option("sep", sep).option("inferSchema", False)
+        reader = reader.option("enforceSchema", False).option("multiLine", multi_line)
         if comment:
             reader = reader.option("comment", comment)
         if null_tokens:
@@ -49,7 +57,9 @@ def read_delimited(
     if "sheet_row" in df.columns:
         df = df.withColumn("sheet_row", F.col("sheet_row").cast("bigint"))
     else:
-        df = df.withColumn("sheet_row", F.monotonically_increasing_id())
+        df = df.withColumn("sheet_row", F.col("scan_order") if skip > 0 else F.monotonically_increasing_id())
+    if skip > 0:
+        df = df.drop("scan_order")
     for c in SHEET_COLUMNS:
         if c not in df.columns:
             df = df.withColumn(c, F.lit(None).cast("string"))
@@ -59,7 +69,8 @@ def read_delimited(
 
 def numbered_leading_lines(lines: DataFrame) -> DataFrame:
     """Add ``line_no``, the line's number in its file (from 0), to the lines of
-    each file's first split; later splits get null.
+    each file's first split; later splits get null.  ``scan_order`` grows in the
+    order of the scan.
 
     A file's first split is read, in order, by one task, possibly together with
     other small files.  The scan's monotonically increasing id counts rows
@@ -81,7 +92,8 @@ def numbered_leading_lines(lines: DataFrame) -> DataFrame:
     return (
         tagged.join(starts, ["_pid", "_file"], "left")
         .withColumn("line_no", F.when(F.col("_first_split"), F.col("_mono") - F.col("_mono0")))
-        .drop("_pid", "_first_split", "_mono", "_mono0")
+        .drop("_pid", "_first_split", "_mono0")
+        .withColumnRenamed("_mono", "scan_order")
         .withColumnRenamed("_file", "file_path")
     )
 
@@ -106,5 +118,5 @@ def _read_after_skip(spark: SparkSession, path: str, sep: str, comment: str | No
     if null_token is not None:
         options["nullValue"] = null_token
     schema = ", ".join(f"{f} STRING" for f in fields)
-    parsed = body.select(F.from_csv(F.col("value"), schema, options).alias("_r"))
-    return parsed.select(*[F.col(f"_r.{f}").alias(n) for f, n in zip(fields, names)])
+    parsed = body.select(F.from_csv(F.col("value"), schema, options).alias("_r"), "scan_order")
+    return parsed.select(*[F.col(f"_r.{f}").alias(n) for f, n in zip(fields, names)], "scan_order")

@@ -58,7 +58,7 @@ def _date_styles(z: zipfile.ZipFile) -> set:
         return set()
     custom = {
         int(f.get("numFmtId")) for f in styles.findall("m:numFmts/m:numFmt", _NS)
-        if re.search(r"[dy]", re.sub(r'"[^"]*"', "", f.get("formatCode", "")).lower())
+        if re.search(r"[dy]", re.sub(r'"[^"]*"|\[[^\]]*\]', "", f.get("formatCode", "")).lower())
     }
     xfs = styles.findall("m:cellXfs/m:xf", _NS)
     return {i for i, xf in enumerate(xfs) if int(xf.get("numFmtId", 0)) in (_DATE_FORMAT_IDS | custom)}
@@ -152,6 +152,7 @@ def read_workbooks(spark: SparkSession, root: str, pattern: str = "*.xlsx") -> D
         .option("recursiveFileLookup", True)
         .option("pathGlobFilter", pattern)
         .load(root)
+        .where(~F.col("path").rlike(r"/(~|%7E)\$[^/]*$"))  # lock files of open workbooks
         .select(decoded_path(F.col("path")).alias("path"), "modificationTime", "content")
     )
     rows = files.mapInPandas(_parse_batches, _OUT_SCHEMA)
