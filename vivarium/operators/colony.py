@@ -26,6 +26,8 @@ from vivarium.sources.tables import SHEET_COLUMNS
 
 # Defaults the master-sheet import fills into empty cells.
 IMPORT_FILLS = {"sex": "temp", "cage": "not included yet", "lineage": "NA"}
+# Rooms whose names a real cage carries, in any letter case.
+CAGE_ROOMS = "NRB|HAT|HOP"
 
 
 def with_status(df: DataFrame, dod: str = "dod") -> DataFrame:
@@ -35,7 +37,7 @@ def with_status(df: DataFrame, dod: str = "dod") -> DataFrame:
         df.withColumn("status", status)
         .withColumn("parsed_dod", status_date(F.col("status")))
         .withColumns({
-            "dead": F.col("parsed_dod").isNotNull() | F.col("status").rlike(DEAD_PATTERN),
+            "dead": F.col("parsed_dod").isNotNull() | F.col("status").rlike(f"(?s){DEAD_PATTERN}"),
             "transferred": is_transferred(F.col("status")),
             "dispensable": is_dispensable(F.col("status")),
         })
@@ -115,17 +117,24 @@ def drop_blank_rows(df: DataFrame, columns=SHEET_COLUMNS) -> DataFrame:
     return df.na.drop(how="all", subset=list(columns))
 
 
-def import_colony(sheet: DataFrame) -> DataFrame:
+def import_colony(sheet: DataFrame, drop_dead: bool = False, cages_only: bool = False) -> DataFrame:
     """Cleaned master-sheet import: blank rows dropped, defaults filled, positions
     and status parsed, cage metrics over every remaining row (dead ones included),
-    then transferred animals removed, so a cage's size may exceed its visible rows."""
+    then transferred animals removed, so a cage's size may exceed its visible rows.
+
+    ``drop_dead`` removes dead animals before the cages are counted; ``cages_only``
+    keeps only rows in a cage of a known room, after they are."""
     df = drop_blank_rows(sheet)
     df = df.withColumn("tag_clean", tag_clean(F.col("tag")))
     df = df.na.fill(IMPORT_FILLS)
     df = with_plate_position(df)
     df = with_status(df)
+    if drop_dead:
+        df = df.where(~F.col("dead"))
     df = with_cage_metrics(df)
     df = df.where(~F.col("transferred"))
+    if cages_only:
+        df = df.where(F.col("cage").rlike(f"(?i){CAGE_ROOMS}"))
     df = with_dob(df)
     return quote_ear(df)
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vivarium.functions import is_all_digits, month_end, strip_ws, tag_clean
-from vivarium.operators.colony import parsed_sheet
+from vivarium.operators.colony import parsed_sheet, with_status
 from vivarium.session import checkpoint_root
 from vivarium.sources.tables import SHEET_COLUMNS
 
@@ -202,3 +202,69 @@ def approx_distinct_tags(history: DataFrame, rsd: float = 0.01) -> DataFrame:
             F.approx_count_distinct("tag_clean", rsd).cast("double").alias("n_tags_approx"),
         )
     )
+
+
+def search_cells(
+    rows: DataFrame, pattern: str, columns=SHEET_COLUMNS, ignore_case: bool = True, nulls_match: bool = False
+) -> DataFrame:
+    """Rows with a match of ``pattern`` in any of ``columns``; ``matched_columns`` names them in order."""
+    expression = f"(?iu){pattern}" if ignore_case else pattern
+    found = [F.when(F.coalesce(F.col(c).rlike(expression), F.lit(nulls_match)), F.lit(c)) for c in columns]
+    return rows.withColumn("matched_columns", F.array_compact(F.array(*found))).where(F.size("matched_columns") > 0)
+
+
+def archive_rollover(live: DataFrame, archive: DataFrame) -> DataFrame:
+    """Both sheets after dead and transferred animals moved from the live sheet to the archive.
+
+    A moving row goes when an archive row, or a moving row above it, has the same cells.  ``sheet``
+    is where a row is after the move, ``from_sheet`` where it was.  Equal rows are found by one
+    grouping on all cells, which also treats nulls as equal; a second run moves and drops nothing."""
+    cells = ["sheet_row", *SHEET_COLUMNS]
+    flagged = with_status(live).withColumn("_moves", F.col("dead") | F.col("transferred"))
+    stays = flagged.where(~F.col("_moves")).select(F.lit("live").alias("sheet"), F.lit("live").alias("from_sheet"), *cells)
+    kept = archive.select(F.lit("archive").alias("sheet"), F.lit("archive").alias("from_sheet"), *cells)
+    candidates = flagged.where("_moves").select(F.lit(1).alias("_moving"), *cells).unionByName(
+        archive.select(F.lit(0).alias("_moving"), *cells)
+    )
+    first = candidates.groupBy(*SHEET_COLUMNS).agg(F.min(F.struct("_moving", "sheet_row")).alias("_first"))
+    moved = first.where("_first._moving = 1").select(
+        F.lit("archive").alias("sheet"), F.lit("live").alias("from_sheet"), F.col("_first.sheet_row").alias("sheet_row"), *SHEET_COLUMNS
+    )
+    return stays.unionByName(kept).unionByName(moved)
+
+
+def parentage_audit(history: DataFrame) -> DataFrame:
+    """Parent entries that cannot be right: (tag, role, parent) where the parent has no record, has
+    the wrong sex for the role, or was not born before the child.
+
+    The records are reduced to one row per tag before they are joined, so repeated rows and
+    animals with many offspring cost little."""
+    tagged = history.where(F.col("tag_clean").isNotNull())
+    entries = F.array(*[F.struct(F.lit(role).alias("role"), F.split(F.col(role), "/").alias("pieces")) for role in ("father", "mother")])
+    links = (
+        tagged.select(F.col("tag_clean").alias("tag"), F.explode(entries).alias("_e"))
+        .select("tag", "_e.role", F.explode("_e.pieces").alias("_piece"))
+        .select("tag", "role", tag_clean(F.col("_piece")).alias("parent"))
+        .where(F.col("parent").isNotNull())
+        .distinct()
+    )
+    sex = F.lower(strip_ws(F.col("sex")))
+    records = tagged.groupBy("tag_clean").agg(
+        F.coalesce(F.max(sex == "f"), F.lit(False)).alias("_female"),
+        F.coalesce(F.max(sex == "m"), F.lit(False)).alias("_male"),
+        F.min("dob_clean").alias("_born"),
+        F.max("dob_clean").alias("_last_born"),
+    )
+    child = records.select(F.col("tag_clean").alias("tag"), F.col("_last_born").alias("_child_born"))
+    parent = records.select(F.col("tag_clean").alias("parent"), "_female", "_male", "_born")
+    wrong_sex = F.when(F.col("role") == "father", F.col("_female")).otherwise(F.col("_male"))
+    return (
+        links.join(child, "tag").join(parent, "parent", "left")
+        .select(
+            "tag", "role", "parent",
+            F.col("_female").isNull().alias("no_record"),
+            F.coalesce(wrong_sex, F.lit(False)).alias("wrong_sex"),
+            F.coalesce(F.col("_born") >= F.col("_child_born"), F.lit(False)).alias("born_late"),
+        )
+        .where("no_record or wrong_sex or born_late")
+    )

@@ -430,3 +430,27 @@ def approx_age_quantiles(living: DataFrame, on_date: str = "2026-12-01", accurac
         F.col("_q")[0].cast("double").alias("median_age_days"),
         F.col("_q")[1].cast("double").alias("p90_age_days"),
     )
+
+
+def availability_by_status(living: DataFrame, born_after: str = "2021-06-01") -> DataFrame:
+    """Young animals that do not breed, per sex, lineage and status: how many, their birth range, and
+    their cages and tags, newest first.  ``dispensable`` marks those that may be reused."""
+    young = living.where(
+        F.col("sex").isin("F", "M") & (F.col("dob_clean") > F.lit(born_after).cast("date"))
+        & ~F.col("status").contains("breeder") & F.col("lineage").isNotNull()
+    )
+    groups = first_seen_lists(
+        young,
+        ["sex", "lineage", "status"],
+        F.struct((-F.unix_date("dob_clean")).alias("newest"), "sheet_row"),
+        {"cages": F.col("cage"), "tags": F.col("tag")},
+        totals={
+            "n_tags": ("count", F.col("tag")),
+            "first_dob": ("min", F.col("dob_clean")),
+            "last_dob": ("max", F.col("dob_clean")),
+        },
+    )
+    return groups.select(
+        "sex", "lineage", "status", F.col("status").contains("disp").alias("dispensable"),
+        "n_tags", "first_dob", "last_dob", "cages", "tags",
+    )

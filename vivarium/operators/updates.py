@@ -59,7 +59,9 @@ def merge_updates(sheet: DataFrame, updates: DataFrame) -> DataFrame:
         "n_updates",
         "last_recorded_at",
     )
-    keyed = sheet.withColumn("_key", tag_clean(F.col("tag")))
+    # Rows without a tag match no edit; a key of their own spreads them over the join's tasks.
+    own = F.concat(F.lit("row "), F.col("sheet_row").cast("string"))
+    keyed = sheet.withColumn("_key", F.coalesce(tag_clean(F.col("tag")), own))
     merged = keyed.join(latest, "_key", "left")
     return merged.withColumns({
         "dod": F.when(F.coalesce(F.col("has_dod"), F.lit(False)), F.col("_new_dod")).otherwise(F.col("dod")),

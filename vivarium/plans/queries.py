@@ -88,6 +88,14 @@ def colony_file_import(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def living_colony_import(spark: SparkSession, data_dir: str) -> DataFrame:
+    df = colony.import_colony(tables.colony_sheet(spark, data_dir), drop_dead=True, cages_only=True)
+    return df.select(
+        "sheet_row", "tag", "tag_clean", "cage", "sex", "lineage", "ear", "status", "dob_clean",
+        "plate_id", "well_row", "well_column", "position", "cage_size", "disp_count", "disp_percent",
+    )
+
+
 def colony_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return colony.colony_stats(tables.colony_sheet(spark, data_dir))
 
@@ -140,6 +148,10 @@ def female_availability(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.female_availability(_living(spark, data_dir))
 
 
+def availability_by_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.availability_by_status(_living(spark, data_dir))
+
+
 def transgene_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.transgene_summary(_living(spark, data_dir))
 
@@ -298,6 +310,10 @@ def breeding_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     return breeding.breeding_candidates(_living_geno(spark, data_dir), _slots(spark, data_dir))
 
 
+def breeding_setup_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return breeding.breeding_setup_changes(_slots(spark, data_dir))
+
+
 def breeder_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return breeding.breeder_reconciliation(_living(spark, data_dir), _slots(spark, data_dir))
 
@@ -351,6 +367,10 @@ def plate_value_map(spark: SparkSession, data_dir: str) -> DataFrame:
     return plates.plate_value_map(ungenotyped_well_assignment(spark, data_dir))
 
 
+def sample_position_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return plates.sample_position_audit(tables.colony_sheet(spark, data_dir), tables.plate_sheets(spark, data_dir))
+
+
 def source_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     return plates.source_freshness(tables.manifest_files(spark, data_dir), tables.plate_sheets(spark, data_dir))
 
@@ -365,6 +385,19 @@ def live_archive_union(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.live_archive_union(tables.colony_sheet(spark, data_dir), tables.colony_archive(spark, data_dir))
 
 
+def sheet_search(spark: SparkSession, data_dir: str, pattern: str = "sperm|freezer|tube") -> DataFrame:
+    found = history.search_cells(live_archive_union(spark, data_dir), pattern)
+    return found.select("sheet", "sheet_row", "matched_columns", "tag", "cage", "ear", "sex", "color", "dob", "lineage", "plate")
+
+
+def archive_rollover(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.archive_rollover(tables.colony_sheet(spark, data_dir), tables.colony_archive(spark, data_dir))
+
+
+def parentage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.parentage_audit(_history(spark, data_dir))
+
+
 def pedigree_three_generations(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.pedigree(_history(spark, data_dir), generations=3)
 
