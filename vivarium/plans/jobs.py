@@ -61,14 +61,15 @@ def cage_consolidation_job(spark: SparkSession, out_dir: str, run_date: dt.date,
 
 
 def colony_import_job(spark: SparkSession, export: str, out_dir: str, run_date: dt.date, sep: str = "\t",
-                      skip: int = 0) -> dict:
+                      skip: int = 0, drop_dead: bool = False, cages_only: bool = False) -> dict:
     """Clean a delimited master export into the colony table; ``skip`` leading
-    lines of every export file (a title block) are not part of the table."""
+    lines of every export file (a title block) are not part of the table.  Dead
+    animals and rows outside real cages are dropped on request."""
     raw = delimited.read_delimited(spark, export, sep=sep, skip=skip)
     read = _counts(raw)
     nonblank = colony.drop_blank_rows(raw)
     after_blank = _counts(nonblank)
-    cleaned = colony.import_colony(raw)
+    cleaned = colony.import_colony(raw, drop_dead, cages_only)
     after_transfer = _counts(cleaned)
     if after_transfer["alert"]:
         log.warning("colony has %d cages: time to reorganise", after_transfer["n_cages"])
