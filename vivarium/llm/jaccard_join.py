@@ -154,18 +154,22 @@ def near_duplicates(
     # Lists of prefix shingles: short ones give pairs, long ones put their documents in one group.
     entries = rows.select("node", "matches", F.explode("prefix").alias("token"))
     lists = entries.groupBy("token").agg(F.min("node").alias("least"), F.max("node").alias("most"), F.count("*").alias("length"))
-    shared_entries = entries.join(lists.where("least != most").drop("most"), "token")
-    crowded = shared_entries.where(F.col("length") > CROWD).select(F.col("node").alias("a"), F.col("least").alias("b"))
-    short = shared_entries.where(F.col("length") <= CROWD).groupBy("token").agg(
-        F.array_sort(F.collect_set(F.struct("node", "matches"))).alias("list")
+    crowded = F.col("length") > CROWD
+    listed = (
+        entries.join(lists.where("least != most").drop("most"), "token")
+        .withColumn("part", F.when(crowded, F.pmod(F.xxhash64("node"), F.ceil(F.col("length") / CROWD))).otherwise(0))
+        .groupBy("token", "least", "length", "part")
+        .agg(F.array_sort(F.collect_set(F.struct("node", "matches"))).alias("list"))
     )
-    pairs = short.select("list", F.posexplode("list").alias("at", "x")).select(
-        "x", F.explode(F.slice("list", F.col("at") + 2, F.lit(CROWD))).alias("y")
+    to_least = F.transform("list", lambda x: F.struct(x["node"].alias("a"), F.col("least").alias("b"), F.lit(0).alias("needed")))
+    each_pair = F.flatten(F.transform("list", lambda x, at: F.transform(
+        F.slice("list", at + 2, F.lit(CROWD)),
+        lambda y: F.struct(x["node"].alias("a"), y["node"].alias("b"), F.least(x["matches"], y["matches"]).alias("needed")),
+    )))
+    met = listed.select(F.inline(F.when(crowded, to_least).otherwise(each_pair))).groupBy("a", "b").agg(
+        F.count("*").alias("met"), F.min("needed").alias("needed")
     )
-    met = pairs.groupBy(F.col("x.node").alias("a"), F.col("y.node").alias("b")).agg(
-        F.count("*").alias("met"), F.min(F.least("x.matches", "y.matches")).alias("needed")
-    )
-    groups = connected_components(met.where("met >= needed").select("a", "b").union(crowded.distinct()))
+    groups = connected_components(met.where("met >= needed").select("a", "b"))
 
     # Send one text of each set to its group; large groups are cut into tiles, compared pair by pair.
     one = rows.where("node is not null").groupBy("node").agg(
