@@ -268,3 +268,25 @@ def parentage_audit(history: DataFrame) -> DataFrame:
         )
         .where("no_record or wrong_sex or born_late")
     )
+
+
+def note_links(history: DataFrame) -> DataFrame:
+    """Animals that the notes of another animal mention, as ``t`` and a number ("bred with t12").
+
+    One row per (tag_clean, mentioned): the number of different notes with the mention, whether
+    the mentioned animal is on a sheet, and whether its notes mention this one too.  The ``t`` must
+    not follow a letter or digit, so that "cut9" is no mention; an animal's own tag is none either."""
+    mentions = F.array_distinct(F.regexp_extract_all("notes", F.lit(r"(?<![\p{L}\p{N}])[tT]([0-9]+)"), F.lit(1)))
+    tagged = history.select(tag_clean(F.col("tag")).alias("tag_clean"), "notes").where(F.col("tag_clean").isNotNull())
+    notes = tagged.withColumn("_mentions", mentions).where(F.size("_mentions") > 0).dropDuplicates(["tag_clean", "notes"])
+    links = (
+        notes.select("tag_clean", F.explode("_mentions").alias("mentioned"))
+        .where("tag_clean != mentioned")
+        .groupBy("tag_clean", "mentioned")
+        .agg(F.count(F.lit(1)).alias("n_notes"))
+    )
+    both_ways = Window.partitionBy(F.least("tag_clean", "mentioned"), F.greatest("tag_clean", "mentioned"))  # two rows at most
+    on_sheet = tagged.select(F.col("tag_clean").alias("mentioned")).distinct().withColumn("on_sheet", F.lit(True))
+    return links.withColumn("mutual", F.count(F.lit(1)).over(both_ways) == 2).join(on_sheet, "mentioned", "left").select(
+        "tag_clean", "mentioned", "n_notes", F.coalesce("on_sheet", F.lit(False)).alias("on_sheet"), "mutual"
+    )

@@ -454,3 +454,31 @@ def availability_by_status(living: DataFrame, born_after: str = "2021-06-01") ->
         "sex", "lineage", "status", F.col("status").contains("disp").alias("dispensable"),
         "n_tags", "first_dob", "last_dob", "cages", "tags",
     )
+
+
+def female_merge_plan(living: DataFrame, cage_size: int = 5) -> DataFrame:
+    """New cages for the females that stay in partly dispensable all-female cages.
+
+    Dispensable animals leave.  The others are put together by lineage, ``cage_size`` to a new cage,
+    in the order of their present cages; only the last new cage of a lineage may have room left.  An
+    animal entered more than once in a cage is planned once, untagged rows each count."""
+    cages = living.groupBy("cage").agg(
+        F.count(F.lit(1)).alias("_all"),
+        F.count_if(F.col("sex") == "F").alias("_female"),
+        F.count_if("dispensable").alias("_leaving"),
+    ).where("_female = _all and _leaving > 0 and _leaving < _all")
+    staying = living.where(~F.col("dispensable")).join(cages.select("cage"), "cage", "left_semi").na.fill("-", subset=["lineage"])
+    cells = ["sheet_row", "tag", "lineage", "status"]
+    tagged = staying.where(F.col("tag_clean").isNotNull()).groupBy("cage", "tag_clean").agg(F.min(F.struct(*cells)).alias("_first"))
+    planned = tagged.select("cage", "_first.*").unionByName(staying.where(F.col("tag_clean").isNull()).select("cage", *cells))
+    numbered = with_position(planned, "_k", ["cage", "sheet_row"], partition_by=["lineage"], start=0)
+    return numbered.select(
+        "sheet_row", "tag", "cage", "lineage", "status", (F.floor(F.col("_k") / cage_size) + 1).cast("bigint").alias("new_cage_no")
+    )
+
+
+def merge_plan_counts(plan: DataFrame) -> DataFrame:
+    """Present and new cages per lineage of a merge plan."""
+    return plan.groupBy("lineage").agg(
+        F.count_distinct("cage").alias("present_cages"), F.max("new_cage_no").alias("new_cages")
+    )

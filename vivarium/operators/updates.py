@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vivarium.functions import tag_clean
+from vivarium.operators.colony import with_dob, with_status
 from vivarium.operators.core import with_position
 
 
@@ -46,23 +47,29 @@ def latest_values(keyed: DataFrame, key: str = "key") -> DataFrame:
     )
 
 
+def _with_key(sheet: DataFrame) -> DataFrame:
+    """Add ``_key``, on which edits join.  Rows without a tag match no edit; a
+    key of their own spreads them over the join's tasks."""
+    own = F.concat(F.lit("row "), F.col("sheet_row").cast("string"))
+    return sheet.withColumn("_key", F.coalesce(tag_clean(F.col("tag")), own))
+
+
 def merge_updates(sheet: DataFrame, updates: DataFrame) -> DataFrame:
     """Every sheet row with its current dod and cage after the edits: the
     latest edit's value where one exists (``''`` clears the status), else the
     sheet's value.  Rows without edits are unchanged; applying the same edits
-    twice changes nothing."""
+    twice changes nothing.  ``dod_recorded_at`` tells when a dod that came from
+    an edit was recorded."""
     latest = latest_values(distinct_updates(updates)).select(
         F.col("key").alias("_key"),
         F.col("dod").alias("_new_dod"),
         "has_dod",
+        "dod_recorded_at",
         F.col("cage").alias("_new_cage"),
         "n_updates",
         "last_recorded_at",
     )
-    # Rows without a tag match no edit; a key of their own spreads them over the join's tasks.
-    own = F.concat(F.lit("row "), F.col("sheet_row").cast("string"))
-    keyed = sheet.withColumn("_key", F.coalesce(tag_clean(F.col("tag")), own))
-    merged = keyed.join(latest, "_key", "left")
+    merged = _with_key(sheet).join(latest, "_key", "left")
     return merged.withColumns({
         "dod": F.when(F.coalesce(F.col("has_dod"), F.lit(False)), F.col("_new_dod")).otherwise(F.col("dod")),
         "cage": F.coalesce(F.col("_new_cage"), F.col("cage")),
@@ -138,3 +145,57 @@ def cage_moves(sheet: DataFrame, updates: DataFrame) -> DataFrame:
             "recorded_at", "update_id", "source",
         )
     )
+
+
+def cage_occupancy_history(
+    sheet: DataFrame, updates: DataFrame, first_month: str = "2019-01-31", last_month: str = "2026-12-31"
+) -> DataFrame:
+    """The animals housed in each cage at every month end from ``first_month`` to ``last_month``.
+
+    An animal is housed from its birth until the day it leaves: its death date or, for a death
+    without one, the day the edit was recorded.  Deaths without any date, and animals without a
+    birth date, are left out.  At a month end it is in the cage of its last cage edit up to that day
+    (UTC), else in the sheet's; an edit to an empty text takes it out of its cage.
+
+    Only the last cage edit of a month matters, so an animal brings at most one edit per month to
+    the join, however often it was moved."""
+    first, last = F.lit(first_month).cast("date"), F.lit(last_month).cast("date")
+
+    def utc_day(time: str):
+        return F.to_date(F.to_utc_timestamp(time, F.current_timezone()))
+
+    edits = distinct_updates(updates).where(F.col("key").isNotNull() & F.col("cage").isNotNull())
+    monthly = edits.groupBy("key", F.greatest(F.last_day(utc_day("recorded_at")), first).alias("month")).agg(
+        F.max(F.struct("recorded_at", "update_id", "cage")).alias("_last")
+    )
+    moves = monthly.where(F.col("month") <= last).groupBy(F.col("key").alias("_key")).agg(
+        F.array_sort(F.collect_list(F.struct("month", F.col("_last.cage").alias("cage")))).alias("_moves")
+    )
+    rows = with_dob(with_status(merge_updates(sheet.withColumn("_sheet_cage", F.col("cage")), updates)))
+    rows = rows.withColumn("_leaves", F.when(F.col("dead"), F.coalesce("parsed_dod", utc_day("dod_recorded_at"))))
+    housed = rows.where(F.col("dob_clean").isNotNull() & (~F.col("dead") | F.col("_leaves").isNotNull())).withColumns({
+        "_from": F.greatest(F.last_day("dob_clean"), first),
+        "_until": F.least(F.date_sub(F.trunc("_leaves", "month"), 1), last),
+    }).where("_from <= _until")
+    months = F.sequence(F.trunc("_from", "month"), F.trunc("_until", "month"), F.expr("interval 1 month"))
+    monthly_rows = (
+        _with_key(housed).join(moves, "_key", "left")
+        .select(tag_clean(F.col("tag")).alias("tag"), "_sheet_cage", "_moves", F.explode(months).alias("_month"))
+        .withColumn("month_end", F.last_day("_month"))
+    )
+    made = F.filter("_moves", lambda m: m["month"] <= F.col("month_end"))
+    latest = F.get(F.reverse(made), F.lit(0))
+    placed = monthly_rows.select(
+        F.when(latest.isNotNull(), F.nullif(latest["cage"], F.lit(""))).otherwise(F.col("_sheet_cage")).alias("cage"),
+        "month_end", "tag",
+    ).where(F.col("cage").isNotNull())
+    animals = placed.groupBy("cage", "month_end", "tag").agg(F.count(F.lit(1)).alias("_rows"))
+    return animals.groupBy("cage", "month_end").agg(
+        F.sum(F.when(F.col("tag").isNull(), F.col("_rows")).otherwise(1)).cast("bigint").alias("n_animals"),
+        F.array_sort(F.collect_list("tag")).alias("tags"),
+    )
+
+
+def occupied_cages(occupancy: DataFrame) -> DataFrame:
+    """How many cages held an animal at each month end."""
+    return occupancy.groupBy("month_end").agg(F.count(F.lit(1)).alias("n_cages"))

@@ -192,6 +192,24 @@ def colony_reports_job(spark: SparkSession, data_dir: str, out_dir: str, run_dat
         living.unpersist()
 
 
+def colony_planning_job(spark: SparkSession, data_dir: str, out_dir: str, run_date: dt.date) -> dict:
+    """Plan ahead: merge half-empty female cages, find inbred matings, and count the cages in use."""
+    plan = queries.female_merge_plan(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    occupancy = queries.cage_occupancy_history(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        out = {
+            "FemaleMergePlan": plan,
+            "FemaleMergeCounts": reports.merge_plan_counts(plan),
+            "RelatedMatings": queries.mating_relatedness(spark, data_dir).where("n_shared > 0"),
+            "CageOccupancy": occupancy,
+            "OccupiedCages": updates.occupied_cages(occupancy),
+        }
+        return {name: writers.write_report(df, out_dir, name, run_date) for name, df in out.items()}
+    finally:
+        plan.unpersist()
+        occupancy.unpersist()
+
+
 JOBS = {
     "cage-consolidation": cage_consolidation_job,
     "colony-import": colony_import_job,
@@ -202,6 +220,7 @@ JOBS = {
     "sheet-validation": sheet_validation_job,
     "master-upsert": master_upsert_job,
     "colony-reports": colony_reports_job,
+    "colony-planning": colony_planning_job,
 }
 
 

@@ -418,6 +418,20 @@ def breeding_pair_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return breeding.breeding_pair_history(_slots(spark, data_dir), _history(spark, data_dir))
 
 
+def mating_relatedness(spark: SparkSession, data_dir: str) -> DataFrame:
+    return breeding.mating_relatedness(_slots(spark, data_dir), history.pedigree(_history(spark, data_dir)))
+
+
+def note_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.note_links(
+        history.live_archive_union(tables.colony_sheet(spark, data_dir), tables.colony_archive(spark, data_dir))
+    )
+
+
+def female_merge_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.female_merge_plan(_living(spark, data_dir))
+
+
 def duplicate_animal_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.duplicate_animal_rows(tables.colony_sheet(spark, data_dir))
 
@@ -449,6 +463,10 @@ def cage_moves(spark: SparkSession, data_dir: str) -> DataFrame:
     return updates.cage_moves(tables.colony_sheet(spark, data_dir), tables.status_updates(spark, data_dir))
 
 
+def cage_occupancy_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return updates.cage_occupancy_history(tables.colony_sheet(spark, data_dir), tables.status_updates(spark, data_dir))
+
+
 def update_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     return updates.update_lateness(tables.status_updates(spark, data_dir))
 
