@@ -1,8 +1,12 @@
 """Physical plans: no Python in query plans, column pruning at the scan."""
 
+from collections import Counter
+
 import pytest
+from pyspark.sql import functions as F
 
 from helpers import plan_text
+from vivarium.operators import colony
 from vivarium.plans import queries
 
 STREAMING = {"manifest_stream_ingest", "current_status_stream", "hourly_update_counts"}
@@ -40,3 +44,28 @@ def test_pedigree_reads_the_sheets_once(spark, data_root):
     text = plan_text(queries.pedigree_three_generations(spark, f"{data_root}/sf0.001"))
     assert "Scan parquet" not in text
     assert "Scan ExistingRDD" in text
+
+
+def test_a_crowded_cage_is_split(spark):
+    """Most rows made up for the test are in one cage; the join with the cage totals spreads them."""
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+    }
+    rows = spark.range(0, 40000, 1, 8).select(
+        "id",
+        F.when(F.col("id") % 5 > 0, "crowded").otherwise(F.concat(F.lit("c"), "id")).alias("cage"),
+        (F.col("id") % 2 == 0).alias("dispensable"),
+    )
+    before = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        got = colony.with_cage_metrics(rows).withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+    crowded = [r for r in got if r.cage == "crowded"]
+    assert len(got) == 40000 and {r.cage_size for r in crowded} == {32000}
+    assert max(Counter(r.task for r in crowded).values()) <= 8000

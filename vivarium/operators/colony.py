@@ -52,6 +52,13 @@ def with_tags(df: DataFrame, tag: str = "tag") -> DataFrame:
     })
 
 
+def with_join_key(sheet: DataFrame) -> DataFrame:
+    """Add ``_key``, the tag_clean on which other tables join.  Rows without one match
+    nothing; a key of their own spreads them over the join's tasks."""
+    own = F.concat(F.lit("row "), F.col("sheet_row").cast("string"))
+    return sheet.withColumn("_key", F.coalesce(tag_clean(F.col("tag")), own))
+
+
 def with_plate_position(df: DataFrame, plate: str = "plate") -> DataFrame:
     p = F.col(plate)
     return df.withColumns({
@@ -84,14 +91,18 @@ def with_cage_metrics(df: DataFrame, cage: str = "cage", dispensable: str = "dis
 
     The per-cage totals are an aggregate (partial counts before the shuffle, so
     a crowded cage costs one row per task) joined back on the cage.  Adaptive
-    execution broadcasts the totals when they turn out small.  The outer join
-    changes no row, as every caged row has totals, but lets the optimizer drop
-    the whole aggregate where no metric is used.  Rows without a cage go."""
+    execution broadcasts the totals when they turn out small, and otherwise
+    splits a crowded cage over several tasks.  It splits only shuffles made for
+    the join itself, not the aggregate's; the cage's length as a second key, which
+    decides nothing, makes the join shuffle both sides.  The outer join changes no
+    row, as every caged row has totals, but lets the optimizer drop the whole
+    aggregate where no metric is used.  Rows without a cage go."""
     totals = df.groupBy(cage).agg(
         F.count(F.lit(1)).alias("cage_size"),
         F.count_if(F.col(dispensable)).alias("disp_count"),
-    ).withColumn("disp_percent", F.col("disp_count") / F.col("cage_size"))
-    return df.where(F.col(cage).isNotNull()).join(totals, cage, "left")
+    ).withColumn("disp_percent", F.col("disp_count") / F.col("cage_size")).withColumn("_length", F.length(cage))
+    caged = df.where(F.col(cage).isNotNull()).withColumn("_length", F.length(cage))
+    return caged.join(totals, [cage, "_length"], "left").drop("_length")
 
 
 def parsed_sheet(sheet: DataFrame) -> DataFrame:

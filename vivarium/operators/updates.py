@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vivarium.functions import tag_clean
-from vivarium.operators.colony import with_dob, with_status
+from vivarium.operators.colony import with_dob, with_join_key, with_status
 from vivarium.operators.core import with_position
 
 
@@ -47,13 +47,6 @@ def latest_values(keyed: DataFrame, key: str = "key") -> DataFrame:
     )
 
 
-def _with_key(sheet: DataFrame) -> DataFrame:
-    """Add ``_key``, on which edits join.  Rows without a tag match no edit; a
-    key of their own spreads them over the join's tasks."""
-    own = F.concat(F.lit("row "), F.col("sheet_row").cast("string"))
-    return sheet.withColumn("_key", F.coalesce(tag_clean(F.col("tag")), own))
-
-
 def merge_updates(sheet: DataFrame, updates: DataFrame) -> DataFrame:
     """Every sheet row with its current dod and cage after the edits: the
     latest edit's value where one exists (``''`` clears the status), else the
@@ -69,7 +62,7 @@ def merge_updates(sheet: DataFrame, updates: DataFrame) -> DataFrame:
         "n_updates",
         "last_recorded_at",
     )
-    merged = _with_key(sheet).join(latest, "_key", "left")
+    merged = with_join_key(sheet).join(latest, "_key", "left")
     return merged.withColumns({
         "dod": F.when(F.coalesce(F.col("has_dod"), F.lit(False)), F.col("_new_dod")).otherwise(F.col("dod")),
         "cage": F.coalesce(F.col("_new_cage"), F.col("cage")),
@@ -179,7 +172,7 @@ def cage_occupancy_history(
     }).where("_from <= _until")
     months = F.sequence(F.trunc("_from", "month"), F.trunc("_until", "month"), F.expr("interval 1 month"))
     monthly_rows = (
-        _with_key(housed).join(moves, "_key", "left")
+        with_join_key(housed).join(moves, "_key", "left")
         .select(tag_clean(F.col("tag")).alias("tag"), "_sheet_cage", "_moves", F.explode(months).alias("_month"))
         .withColumn("month_end", F.last_day("_month"))
     )
