@@ -136,6 +136,25 @@ def test_nearest_vectors_match_brute_force(spark, monkeypatch):
     assert vector_search.nearest_neighbours(df.limit(0), df.limit(0), 5).count() == 0
 
 
+def test_vector_search_holds_a_bounded_number_of_queries_at_once(spark, monkeypatch):
+    def bounded(column, matrix=vector_search._matrix):
+        assert len(column) <= 160, "a group holds more than a block"
+        return matrix(column)
+
+    monkeypatch.setattr(vector_search, "BLOCK_ROWS", 100)
+    monkeypatch.setattr(vector_search, "_matrix", bounded)
+    x = np.random.default_rng(1).normal(size=(400, 24))
+    df = spark.createDataFrame([*enumerate(x.tolist())], "vec_id long, embedding array<double>")
+    got = {}
+    for r in vector_search.nearest_neighbours(df, df, 5).orderBy("query_id", "rank").collect():
+        got.setdefault(r.query_id, []).append(r.vec_id)
+    score = x @ x.T
+    np.fill_diagonal(score, -np.inf)
+    best = np.argsort(-score, axis=1)[:, :5]
+    assert set(got) == set(range(400)) and all(len(set(near)) == 5 for near in got.values())
+    assert sum(len(set(best[q]) & set(near)) for q, near in got.items()) >= 0.95 * 2000
+
+
 def test_tokens_match_the_tokenizer_library(spark, nothing):
     tokenizers = pytest.importorskip("tokenizers")
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")

@@ -12,7 +12,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 CODE_BITS = 256  # at least; shorter vectors are rotated into so many dimensions
@@ -88,8 +88,9 @@ def nearest_neighbours(
 
     Ties go to the smaller id; with fewer candidates all are returned.  Vectors that are null, empty,
     zero, of another size than most, or hold null or non-finite entries take no part.  Every vector
-    is coded and searched, in blocks; all blocks meet all blocks of queries, which travel in packed
-    rows.  Ids are whole numbers; a repeated id counts as several candidates."""
+    is coded and searched.  Vectors and queries are both cut into blocks of about ``BLOCK_ROWS``, and
+    every pair of blocks is a group of its own, so what a task holds does not grow with either table.
+    Ids are whole numbers; a repeated id counts as several candidates."""
     values = F.col(vector_col).cast("array<double>")
     sound = F.forall(values, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists(
         values, lambda x: x != 0
@@ -98,10 +99,18 @@ def nearest_neighbours(
     rows, asked = (df.where(F.col(id_col).isNotNull() & sound).select(*pick) for df in (vectors, queries))
     sizes = rows.groupBy(F.size("v").alias("size")).count().orderBy(F.desc("count"), "size").collect()
     size, total = (sizes[0]["size"], sizes[0]["count"]) if sizes else (0, 0)
-    blocks = max(1, math.ceil(total / BLOCK_ROWS))
-    # Equal vectors are spread too: a block is drawn by id.
-    rows = rows.where(F.size("v") == size).withColumn("block", F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int"))
-    asked = asked.where(F.size("v") == size).withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    rows, asked = (df.where(F.size("v") == size) for df in (rows, asked))
+    blocks, asked_blocks = (max(1, math.ceil(n / BLOCK_ROWS)) for n in (total, asked.count()))
+
+    def drawn(count: int) -> Column:
+        return F.pmod(F.xxhash64("id"), F.lit(count)).cast("int")  # by id, so equal vectors are spread too
+
+    def each(count: int) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
+
+    pair = ["block", "asked_block"]
+    rows = rows.select("id", "v", drawn(blocks).alias("block"), each(asked_blocks).alias("asked_block"))
+    asked = asked.select("id", "v", each(blocks).alias("block"), drawn(asked_blocks).alias("asked_block"))
 
     def search(block: pa.Table, asked: pa.Table) -> pa.Table:
         found, scores, owners = [], [], []
@@ -119,7 +128,7 @@ def nearest_neighbours(
             "scores": pa.array(scores, pa.list_(pa.float64())),
         })
 
-    partial = rows.groupBy("block").cogroup(asked.groupBy("block")).applyInArrow(
+    partial = rows.groupBy(*pair).cogroup(asked.groupBy(*pair)).applyInArrow(
         search, "query_id long, ids array<long>, scores array<double>"
     )
     pairs = F.transform(F.arrays_zip("ids", "scores"), lambda x: F.struct((-x["scores"]).alias("far"), x["ids"].alias("id")))
