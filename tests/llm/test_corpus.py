@@ -224,3 +224,15 @@ def test_main_text_leaves_out_what_surrounds_the_article(spark):
     assert got[1] == got[5] == "A & B First part. Second part. Third part of it."
     assert got[2] == got[3] == ""
 
+
+def test_main_text_goes_on_after_icons_and_custom_elements():
+    field = main_text.fit_field()
+    for icon in (
+        "<svg-icon name='x'></svg-icon>", "<title-bar></title-bar>", "<svg/>", "<svg class='a>b' width='9' />", "<SVG\nid=a\n/>",
+        "<svg><title>No</title><path d='M0'/></svg>", "<select name=a><option>No</select>",
+    ):
+        page = (
+            f"<body><nav><a href='/'>Home</a></nav>{icon}<article><h1>A title</h1><p>First part of it.</p>"
+            f"<p>Second {icon} part of it.</p><p>Third part of it.</p></article><footer>&copy; us</footer>"
+        )
+        assert main_text.main_text(page, field) == "A title First part of it. Second part of it. Third part of it.", icon

@@ -20,7 +20,8 @@ from vivarium.llm.page_examples import labelled_pages
 
 _TAG = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|noscript|template|svg|title|textarea|iframe|select)\b[^>]*>.*?(?:</\1\s*>|\Z)"
+    r"|<svg(?=[\s/])(?:[^\"'<>]++|\"[^\"]*+\"|'[^']*+')*+(?<=/)>"  # closes itself
+    r"|<(script|style|noscript|template|svg|title|textarea|iframe|select)(?=[\s/>])[^>]*>.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-zA-Z][a-zA-Z0-9-]*)((?:[^\"'<>]++|\"[^\"]*+\"|'[^']*+')*+)/?>"
     r"|<(/?)([a-zA-Z][a-zA-Z0-9-]*)[^<>]*>"
     r"|<[!?][^>]*>",
