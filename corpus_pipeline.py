@@ -19,8 +19,13 @@ LEAST_LANGUAGE_SCORE = 0.35
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without letters and those that resemble no language the labels know."""
-    predicted = language_id.predict_languages(docs, language_id.fit_languages(docs))
+    """Drop documents without letters and those that resemble no language the labels know.
+
+    If no document has a language label, none can be learned, and only those without letters go."""
+    tagger = language_id.fit_languages(docs)
+    if tagger.labels == [language_id.UNKNOWN]:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    predicted = language_id.predict_languages(docs, tagger)
     known = (F.col("lang_pred") != language_id.UNKNOWN) & (F.col("score") >= LEAST_LANGUAGE_SCORE)
     return predicted.where(known).select(*docs.columns)
 

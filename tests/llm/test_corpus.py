@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from vivarium.llm import (
     bpe, decontaminate, jaccard_join, language_id, main_text, quality, sharding, substring_dedup, toxicity, vector_search,
 )
@@ -193,6 +194,13 @@ def test_network_gradient_and_languages(spark):
     assert [r.lang_pred for r in got if r.doc_id >= 200] == ["und"] * 3
 
 
+def test_documents_without_any_language_label_are_kept(spark):
+    rows = [(1, "A clean text.", None), (2, "Noch ein Text.", None), (3, "12 + 3", None), (4, "", None), (5, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = corpus_pipeline.keep_known_languages(spark, docs, "")
+    assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == [1, 2]
+
+
 def test_quality_and_toxicity_on_held_out_rows(spark):
     rng = random.Random(0)
     rows = []
