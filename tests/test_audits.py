@@ -93,3 +93,12 @@ def test_sample_position_audit(spark):
     assert found(plates.sample_position_audit(rows, workbook), "tag_clean", "position", "in_sheet", "in_workbooks", "n_tags_in_well") == [
         ("1", "A1", True, True, 1), ("2", "B2", True, False, 2), ("7", "B2", False, True, 2),
     ]
+
+
+def test_breeders_of_one_setup_date(spark):
+    slots = spark.createDataFrame(
+        [("L", "260315", "1", "b"), ("L", "2026-03-15", "1", "a"), ("L", "260401", "2", "c"), ("M", "260315", "3", "d"), ("M", "260315", None, "d")],
+        "path_lineage string, path_date string, tag string, source_path string",
+    )
+    got = breeding.setup_breeders(slots, dt.date(2026, 3, 15)).collect()
+    assert {(r.path_lineage, r.tag, *r.source_paths) for r in got} == {("L", "1", "a", "b"), ("M", "3", "d")}

@@ -8,7 +8,7 @@ import zipfile
 from pyspark.sql import functions as F
 
 from compare import normalize
-from vivarium.operators import breeding, colony, plates
+from vivarium.operators import breeding, colony, history, plates
 from vivarium.plans import jobs, queries
 from vivarium.sources import delimited, files, tables, workbooks, writers
 
@@ -142,3 +142,16 @@ def test_births_pivot(spark):
         "lineage string, sex string, period_end date, n_births long")
     wide = {(r.lineage, r.sex): r.asDict() for r in writers.pivot_periods(long, ["lineage", "sex"]).collect()}
     assert wide[("PB#5", "F")]["Total"] == 3 and wide[("PB#5", "M")]["2021-08-31"] == "-"
+
+
+def test_archive_rollover_writes_both_sheets(spark, data_root, scratch):
+    d = f"{data_root}/sf0.001"
+    jobs.archive_rollover_job(spark, d, scratch, RUN)
+    out = jobs.archive_rollover_job(spark, d, scratch, RUN)  # a repeated run gives the same sheets
+    before = tables.colony_sheet(spark, d).count(), tables.colony_archive(spark, d).count()
+    live, archive = spark.read.parquet(out["live"]), spark.read.parquet(out["archive"])
+    assert out["moved"] > 0 and archive.count() == before[1] + out["moved"]
+    assert live.count() == before[0] - out["moved"] - out["dropped"]
+    assert archive.select("sheet_row").distinct().count() == archive.count()
+    again = history.archive_rollover(live, archive)
+    assert again.where("sheet != from_sheet").count() == 0 and again.count() == live.count() + archive.count()

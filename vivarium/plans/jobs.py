@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vivarium.operators import breeding, colony, history, plates, reports, selection, updates
+from vivarium.operators.core import with_position
 from vivarium.plans import queries
 from vivarium.sources import delimited, files, tables, workbooks, writers
 from vivarium.sources.tables import SHEET_COLUMNS
@@ -156,6 +157,31 @@ def sheet_validation_job(spark: SparkSession, data_dir: str, out_dir: str, run_d
         flagged.unpersist()
 
 
+def archive_rollover_job(spark: SparkSession, data_dir: str, out_dir: str, run_date: dt.date) -> dict:
+    """Write the live and the archive sheet after dead and transferred animals moved to the archive.
+
+    Moved rows are numbered on from the last archive row.  Both sheets are made from the inputs,
+    which stay as they are, so a run that was stopped is repeated without losing or doubling rows."""
+    live, archive = tables.colony_sheet(spark, data_dir), tables.colony_archive(spark, data_dir)
+    rolled = history.archive_rollover(live, archive).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        cells = ["sheet_row", *SHEET_COLUMNS]
+        moved = rolled.where("from_sheet = 'live' and sheet = 'archive'")
+        last = archive.agg(F.max("sheet_row")).first()[0]
+        numbered = with_position(moved, "_row", [F.col("sheet_row").asc()], start=0 if last is None else last + 1)
+        added = numbered.select(F.col("_row").cast("bigint").alias("sheet_row"), *SHEET_COLUMNS)
+        counts = {"moved": moved.count(), "dropped": live.count() - rolled.where("from_sheet = 'live'").count()}
+        log.info("archive rollover: %s", counts)
+        return counts | {
+            "live": writers.write_table(rolled.where("sheet = 'live'").select(*cells), out_dir, "sheet-live", run_date),
+            "archive": writers.write_table(
+                rolled.where("from_sheet = 'archive'").select(*cells).unionByName(added), out_dir, "sheet-archive", run_date
+            ),
+        }
+    finally:
+        rolled.unpersist()
+
+
 def master_upsert_job(spark: SparkSession, data_dir: str, out_dir: str) -> dict:
     """Write the master sheet merged with the plate samples (same inputs give the same table)."""
     merged = queries.master_sheet_upsert(spark, data_dir)
@@ -218,6 +244,7 @@ JOBS = {
     "current-consolidation": current_consolidation_job,
     "status-merge": status_merge_job,
     "sheet-validation": sheet_validation_job,
+    "archive-rollover": archive_rollover_job,
     "master-upsert": master_upsert_job,
     "colony-reports": colony_reports_job,
     "colony-planning": colony_planning_job,
