@@ -102,3 +102,15 @@ def test_breeders_of_one_setup_date(spark):
     )
     got = breeding.setup_breeders(slots, dt.date(2026, 3, 15)).collect()
     assert {(r.path_lineage, r.tag, *r.source_paths) for r in got} == {("L", "1", "a", "b"), ("M", "3", "d")}
+
+
+def test_contiguity_of_tags_of_any_length(spark):
+    big = 10**40
+    cages = {
+        "one long tag": ([7 * big], True), "carry": ([big - 1, big, big + 1], True), "gap": ([big, big + 2], False),
+        "long and short": ([big, 1], False), "same end": ([big + 5, 2 * big + 6], False), "at 18 digits": ([10**18 - 1, 10**18], True),
+        "up": ([3, 4, 5], True), "down": ([4, 3], False), "twice": ([3, 3], False), "from zero": (["000", "01"], True),
+    }
+    rows = [(cage, k, str(tag)) for cage, (tags, _) in cages.items() for k, tag in enumerate(tags)]
+    got = reports.cage_tag_contiguity(spark.createDataFrame(rows, "cage string, sheet_row long, tag_clean string")).collect()
+    assert {r.cage: (r.n_tags, r.contiguous) for r in got} == {cage: (len(tags), want) for cage, (tags, want) in cages.items()}

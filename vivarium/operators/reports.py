@@ -347,15 +347,25 @@ def cage_tag_contiguity(living: DataFrame) -> DataFrame:
 
     Consecutive means tag - position is the same for every row, where position
     is the row's place in the cage by sheet_row; so the check is a min/max
-    aggregate and a crowded cage is split across tasks."""
-    df = living.where(F.col("tag_clean").isNotNull()).select(
-        "cage", "sheet_row", F.col("tag_clean").try_cast("decimal(38,0)").alias("tag_num")
+    aggregate and a crowded cage is split across tasks.  Tags have any number of
+    digits: the last 18 are a number, from which the position is taken, and the
+    digits before them are text, lowered by one where that number is too small."""
+    tag = F.col("tag_clean")
+    df = living.where(tag.isNotNull()).select(
+        "cage", "sheet_row", F.right(tag, F.lit(18)).cast("bigint").alias("_low"),
+        F.ltrim(F.substr(tag, F.lit(1), F.greatest(F.length(tag) - 18, F.lit(0))), F.lit("0")).alias("_high"),
     )
     df = with_position(df, "_pos", [F.col("sheet_row").asc()], partition_by=["cage"], start=0)
-    diff = F.col("tag_num") - F.col("_pos")
+    borrow = (F.col("_low") < F.col("_pos")) & (F.col("_high") != "")
+    before, digit, zeros = (F.regexp_extract("_high", "^(.*)([1-9])(0*)$", k) for k in (1, 2, 3))
+    lowered = F.ltrim(F.concat(before, F.translate(digit, "123456789", "012345678"), F.translate(zeros, "0", "9")), F.lit("0"))
+    diff = F.struct(
+        F.when(borrow, lowered).otherwise(F.col("_high")).alias("high"),
+        (F.col("_low") - F.col("_pos") + F.when(borrow, F.lit(10**18)).otherwise(F.lit(0))).alias("low"),
+    )
     return df.groupBy("cage").agg(
         F.count(F.lit(1)).alias("n_tags"),
-        ((F.min(diff) == F.max(diff)) & (F.count("tag_num") == F.count(F.lit(1)))).alias("contiguous"),
+        (F.min(diff) == F.max(diff)).alias("contiguous"),
     )
 
 
