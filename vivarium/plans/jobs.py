@@ -115,7 +115,7 @@ def plate_job(spark: SparkSession, out_dir: str, run_date: dt.date, data_dir: st
         try:
             return {
                 "Quarantine": writers.write_report(problems, out_dir, "PlateQuarantine", run_date),
-                "Layout": writers.write_report(plates.plate_layout(grid), out_dir, "PlateLayout", run_date, partition_by=["workbook"]),
+                "Layout": writers.write_report(plates.plate_layout(grid, plates.layout_columns(wells)), out_dir, "PlateLayout", run_date, partition_by=["workbook"]),
                 "SampleList": writers.write_report(plates.plate_sample_list(grid), out_dir, "PlateSamples", run_date, partition_by=["workbook"]),
                 "MasterRows": writers.write_report(plates.plate_master_rows(grid), out_dir, "PlateMaster", run_date, partition_by=["workbook"]),
             }

@@ -344,7 +344,7 @@ def plate_workbook_processing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def plate_layout(spark: SparkSession, data_dir: str) -> DataFrame:
-    return plates.plate_layout(_grid(spark, data_dir))
+    return plates.plate_layout(_grid(spark, data_dir), plates.layout_columns(tables.well_positions(spark, data_dir)))
 
 
 def plate_master_rows(spark: SparkSession, data_dir: str) -> DataFrame:
