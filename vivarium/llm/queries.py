@@ -9,7 +9,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vivarium.llm import bpe, decontaminate, jaccard_join, language_id, main_text, quality, sharding, substring_dedup, toxicity, vector_search
+from vivarium.llm import (
+    bpe, conversation_repair, decontaminate, jaccard_join, language_id, license_scan, main_text, periodic_runs, quality, sharding,
+    substring_dedup, toxicity, vector_search,
+)
 from vivarium.llm.labelled import labelled_documents
 
 
@@ -17,13 +20,17 @@ def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def _kept_digest(text_col: str) -> Column:
+    """Digest of a text's words joined by one space."""
+    return F.sha2(F.trim(F.regexp_replace(F.coalesce(text_col, F.lit("")), "[ \\t-\\r]+", " ")), 256)
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its words, how many lie in a passage of 35 words that also occurs elsewhere,
     and a digest of the words that are left."""
     docs = read(spark, data_dir, "documents").select("doc_id", "text")
-    kept = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), "[ \\t-\\r]+", " "))
     return substring_dedup.remove_repeats(docs).select(
-        "doc_id", "n_words", "n_removed", F.sha2(kept, 256).alias("kept_sha256")
+        "doc_id", "n_words", "n_removed", _kept_digest("text").alias("kept_sha256")
     )
 
 
@@ -111,3 +118,34 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = read(spark, data_dir, "pages").select("page_id", "url", "html")
     found = main_text.extract_main_text(pages, main_text.fit_field())
     return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: the license phrases and templates found in it, and where the phrases stand."""
+    found = license_scan.scan_licenses(read(spark, data_dir, "documents").select("doc_id", "text"))
+    labels = F.array_sort(F.array_union("phrase_labels", "template_labels"))
+    return found.select(
+        "doc_id", "n_words", F.size("places").cast("long").alias("n_base"),
+        F.array_min("places").cast("long").alias("first_word"), F.array_max("places").cast("long").alias("last_word"),
+        F.array_join("phrase_labels", ",").alias("base_labels"), F.array_join(labels, ",").alias("labels"), "score",
+    )
+
+
+def text_runs(docs: DataFrame) -> DataFrame:
+    """Per document: the number of periodic runs, the longest one, and digests of all runs and of the
+    text without their repetitions."""
+    runs = periodic_runs.collapse_runs(docs.select("doc_id", "text"))
+    longest = F.array_min(F.transform("runs", lambda r: F.struct((-r["length"]).alias("less"), r["start"].alias("start"), r["period"].alias("period"))))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    found = runs.withColumn("longest", longest).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), F.col("longest.start").alias("start"),
+        (-F.col("longest.less")).alias("length"), F.col("longest.period").alias("period"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), _kept_digest("text").alias("collapsed_sha256"),
+    )
+    exponent = F.floor(F.col("length") * 1000 / F.col("period")).cast("long")
+    return found.select("doc_id", "n_runs", "start", "length", "period", exponent.alias("exponent_milli"), "runs_sha256", "collapsed_sha256")
+
+
+def repaired_conversations(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Per conversation: its faults, and the cheapest edits that put its roles in order."""
+    return conversation_repair.repair_conversations(turns, conversations)

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from vivarium.llm.words import Words, mix, word_slices
+from vivarium.llm.words import Words, mix, text_column, without, word_slices
 from vivarium.session import checkpoint_root
 
 WINDOW_WORDS = 35
@@ -119,20 +119,6 @@ def _member(values: np.ndarray, of: np.ndarray) -> np.ndarray:
     return (of[at] == values[new])[np.cumsum(new) - 1]
 
 
-def _without(words: Words, gone: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The rows' bytes without the words marked ``gone`` and the white space after them, and the
-    length of each row."""
-    until = np.append(words.start[1:], len(words.data))
-    final = words.first[1:][words.counts > 0] - 1
-    until[final] = (words.bounds[1:] - 1)[words.counts > 0]
-    change = np.zeros(len(words.data) + 1, np.int32)
-    change[words.start[gone]] += 1
-    change[until[gone]] -= 1
-    keep = np.cumsum(change[:-1]) == 0
-    keep[words.bounds[1:] - 1] = False
-    return words.data[keep], np.add.reduceat(keep, words.bounds[:-1], dtype=np.int64)
-
-
 def remove_repeats(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", window: int = WINDOW_WORDS
 ) -> DataFrame:
@@ -179,16 +165,13 @@ def remove_repeats(
             cover[starts] += 1
             cover[starts + window] -= 1
             gone = np.cumsum(cover[:-1]) > 0
-            data, length = _without(words, gone)
+            data, length = without(words, gone)
             total = np.append(0, np.cumsum(gone))
             counts.append(words.counts)
             removed.append(total[words.first[1:]] - total[words.first[:-1]])
             pieces.append(data.tobytes())
             lengths.append(length)
-        ends = np.append(0, np.cumsum(np.concatenate([*lengths, np.zeros(0, np.int64)]))).astype(np.int32)
-        kept = pa.StringArray.from_buffers(len(table), pa.py_buffer(ends), pa.py_buffer(b"".join(pieces)))
-        kept = pa.compute.if_else(text.is_null().combine_chunks(), pa.scalar(None, pa.string()), kept)
-        table = table.drop_columns(["_block"]).set_column(column, text_col, kept)
+        table = table.drop_columns(["_block"]).set_column(column, text_col, text_column(text, pieces, lengths))
         table = table.append_column("n_words", pa.array(np.concatenate([*counts, np.zeros(0, int)]), pa.int64()))
         return table.append_column("n_removed", pa.array(np.concatenate([*removed, np.zeros(0, int)]), pa.int64()))
 

@@ -126,6 +126,29 @@ def word_slices(column: pa.Array | pa.ChunkedArray, lower: bool = False) -> Iter
         at = to
 
 
+def without(words: Words, gone: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The rows' bytes without the words marked ``gone`` and the white space after them, and the
+    length of each row."""
+    until = np.append(words.start[1:], len(words.data))
+    final = words.first[1:][words.counts > 0] - 1
+    until[final] = (words.bounds[1:] - 1)[words.counts > 0]
+    change = np.zeros(len(words.data) + 1, np.int32)
+    change[words.start[gone]] += 1
+    change[until[gone]] -= 1
+    keep = np.cumsum(change[:-1]) == 0
+    keep[words.bounds[1:] - 1] = False
+    return words.data[keep], np.add.reduceat(keep, words.bounds[:-1], dtype=np.int64)
+
+
+def text_column(original: pa.Array | pa.ChunkedArray, pieces: list[bytes], lengths: list[np.ndarray]) -> pa.Array:
+    """Texts of the given lengths, end to end in ``pieces``; null where ``original`` is."""
+    ends = np.append(0, np.cumsum(np.concatenate([*lengths, np.zeros(0, np.int64)]))).astype(np.int32)
+    texts = pa.StringArray.from_buffers(len(original), pa.py_buffer(ends), pa.py_buffer(b"".join(pieces)))
+    missing = original.is_null()
+    missing = missing.combine_chunks() if isinstance(missing, pa.ChunkedArray) else missing
+    return pc.if_else(missing, pa.scalar(None, pa.string()), texts)
+
+
 def word_pieces(words: Words, beginning: int = 7, ending: int = 3) -> list[np.ndarray]:
     """For every word three hashes: of the letters it begins with, of the first bytes of these, and
     of the word's last bytes.  Punctuation after a word does not change the first two."""
