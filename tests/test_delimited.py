@@ -76,23 +76,7 @@ def test_skip_leading_lines_of_every_file(spark, scratch, small_splits):
     assert df.columns[: 1 + len(SHEET_COLUMNS)] == ["sheet_row", *SHEET_COLUMNS]
 
 
-def test_numbered_leading_lines_match_file_order(spark, scratch, small_splits):
-    folder = os.path.join(scratch, "lines")
-    os.makedirs(folder)
-    for k in range(3):
-        with open(os.path.join(folder, f"f{k}.txt"), "w") as fh:
-            fh.write("".join(f"{k}:{i}\n" for i in range(300)))
-    rows = delimited.numbered_leading_lines(spark.read.text(folder)).where("line_no IS NOT NULL").collect()
-    assert rows
-    for r in rows:
-        k, i = r.value.split(":")
-        assert r.file_path.endswith(f"f{k}.txt")
-        assert r.line_no == int(i)
-    firsts = {r.value for r in rows if r.line_no == 0}
-    assert firsts == {"0:0", "1:0", "2:0"}
-
-
-def test_skip_zero_keeps_the_csv_reader(spark, scratch):
+def test_without_a_title_block(spark, scratch):
     p = os.path.join(scratch, "plain.tsv")
     _write(p, [], _rows("p", 6))
     got = delimited.read_delimited(spark, p, comment="#").select("tag", "sex").collect()

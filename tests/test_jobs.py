@@ -5,6 +5,8 @@ import glob
 import os
 import zipfile
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from compare import normalize
@@ -124,6 +126,42 @@ def test_workbook_reader_and_plate_job(spark, data_root, scratch):
     assert glob.glob(f"{out['Layout']}/workbook=*")
 
 
+def test_damaged_workbooks_are_listed_and_the_others_read(spark, data_root, scratch):
+    folder = f"{scratch}/plates"
+    os.makedirs(folder)
+    # Made-up plates: one good, the others damaged in different ways.
+    head = ["Plate", "Row", "Column", "Tag"]
+    _xlsx(f"{folder}/good.xlsx", [head, *[["T7", "A", k, k] for k in range(1, 13)]])
+    with open(f"{folder}/good.xlsx", "rb") as file:
+        data = file.read()
+    for name, content in {"cut": data[: len(data) // 2], "text": b"Plate,Row"}.items():
+        with open(f"{folder}/{name}.xlsx", "wb") as file:
+            file.write(content)
+    _xlsx(f"{folder}/broken.xlsx", [head, ["T8", "A", 1, "</t>"]])
+    _xlsx(f"{folder}/nothing.xlsx", [])
+    scan = workbooks.scan_workbooks(spark, folder)
+    contents = {os.path.basename(r.workbook): tuple(r)[1:] for r in workbooks.workbook_contents(scan).collect()}
+    damaged = dict.fromkeys(["cut.xlsx", "text.xlsx", "broken.xlsx"], (False, None, None))
+    assert contents == damaged | {"good.xlsx": (True, 12, [str(k) for k in range(1, 13)]), "nothing.xlsx": (True, 0, [])}
+    out = jobs.plate_job(spark, f"{scratch}/out", RUN, data_dir=f"{data_root}/sf0.001", workbook_dir=folder)
+    assert read_tsv(spark, out["SampleList"]).count() == 96
+    assert sorted(os.path.basename(r.workbook) for r in read_tsv(spark, out["Damaged"]).collect()) == sorted(damaged)
+
+
+def test_column_sets(spark, data_root, scratch):
+    sheet = colony.parsed_sheet(tables.colony_sheet(spark, f"{data_root}/sf0.001"))
+    for name, columns in colony.COLUMN_SETS.items():
+        assert colony.select_columns(sheet, name).columns == columns
+    export = f"{scratch}/export"
+    os.makedirs(export)
+    with open(f"{export}/a.tsv", "w") as file:
+        file.write("Tag\tCage\tNotes\n1\tNRB1\t\"two\nlines\"\n")
+    out = jobs.colony_import_job(spark, export, scratch, RUN, columns="everyday")
+    assert spark.read.parquet(out["colony"]).columns == colony.COLUMN_SETS["everyday"]
+    with pytest.raises(ValueError, match="a.tsv lacks ear"):
+        jobs.colony_import_job(spark, export, scratch, RUN, required=["tag", "ear"])
+
+
 def test_file_listing(spark, scratch):
     with open(f"{scratch}/a.tsv", "w") as fh:
         fh.write("x")

@@ -30,6 +30,28 @@ IMPORT_FILLS = {"sex": "temp", "cage": "not included yet", "lineage": "NA"}
 CAGE_ROOMS = "NRB|HAT|HOP"
 
 
+# Lists of columns that users pick from for everyday looks at the sheet, plates, shipments and the master sheet.
+COLUMN_SETS = {
+    "brief": ["tag", "ear", "sex", "color", "dob", "lineage"],
+    "everyday": ["tag", "cage", "ear", "sex", "color", "dob", "lineage", "plate"],
+    "plate": [
+        "tag", "cage", "ear", "sex", "color", "dob", "lineage", "plate", "genotype", "plate_id", "well_row", "well_column", "position",
+    ],
+    "shipment": ["tag", "cage", "ear", "sex", "color", "genotype", "dob", "lineage"],
+    "master": [
+        "tag", "cage", "ear", "sex", "color", "name", "genotype", "dob", "dod", "father", "mother", "lineage",
+        "genotyping_library", "plate_pos", "notes",
+    ],
+}
+
+
+def select_columns(df: DataFrame, name: str) -> DataFrame:
+    """The named set of columns, in its order.  The master sheet calls the plate cell ``plate_pos``."""
+    if "plate_pos" not in df.columns:
+        df = df.withColumn("plate_pos", F.col("plate"))
+    return df.select(*COLUMN_SETS[name])
+
+
 def with_status(df: DataFrame, dod: str = "dod") -> DataFrame:
     """Add status, parsed_dod and the dead / transferred / dispensable flags."""
     status = normalize_status(F.col(dod))

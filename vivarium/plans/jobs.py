@@ -14,6 +14,7 @@ from __future__ import annotations
 import argparse
 import datetime as dt
 import logging
+from collections.abc import Sequence
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -62,11 +63,14 @@ def cage_consolidation_job(spark: SparkSession, out_dir: str, run_date: dt.date,
 
 
 def colony_import_job(spark: SparkSession, export: str, out_dir: str, run_date: dt.date, sep: str = "\t",
-                      skip: int = 0, drop_dead: bool = False, cages_only: bool = False) -> dict:
+                      skip: int = 0, drop_dead: bool = False, cages_only: bool = False,
+                      columns: str | None = None, required: Sequence[str] = ("tag", "cage")) -> dict:
     """Clean a delimited master export into the colony table; ``skip`` leading
     lines of every export file (a title block) are not part of the table.  Dead
-    animals and rows outside real cages are dropped on request."""
-    raw = delimited.read_delimited(spark, export, sep=sep, skip=skip)
+    animals and rows outside real cages are dropped on request.  ``columns`` names the set
+    of columns to keep (see ``colony.COLUMN_SETS``; default all).  An export file that lacks one
+    of the ``required`` columns stops the job with both names."""
+    raw = delimited.read_delimited(spark, export, sep=sep, skip=skip, required=required)
     read = _counts(raw)
     nonblank = colony.drop_blank_rows(raw)
     after_blank = _counts(nonblank)
@@ -80,7 +84,7 @@ def colony_import_job(spark: SparkSession, export: str, out_dir: str, run_date:
         "after_blank_rows": after_blank,
         "after_transfers": after_transfer,
         "alert": after_transfer["alert"],
-        "colony": writers.write_table(cleaned, out_dir, "colony", run_date),
+        "colony": writers.write_table(colony.select_columns(cleaned, columns) if columns else cleaned, out_dir, "colony", run_date),
     }
 
 
@@ -105,15 +109,23 @@ def breeder_check_job(spark: SparkSession, out_dir: str, run_date: dt.date, data
 
 def plate_job(spark: SparkSession, out_dir: str, run_date: dt.date, data_dir: str | None = None,
               workbook_dir: str | None = None, wells_dir: str | None = None) -> dict:
-    """Quarantine bad workbooks, then write per workbook the layout, the sample list and the master rows."""
-    rows = workbooks.read_workbooks(spark, workbook_dir) if workbook_dir else tables.plate_sheets(spark, data_dir)
+    """Quarantine bad workbooks, then write per workbook the layout, the sample list and the master rows.
+
+    Of a folder of workbooks, those that cannot be read are listed with the reason."""
+    out = {}
+    if workbook_dir:
+        scan = workbooks.scan_workbooks(spark, workbook_dir)
+        rows = workbooks.workbook_rows(scan)
+        out["Damaged"] = writers.write_report(workbooks.damaged_workbooks(scan), out_dir, "PlateDamaged", run_date)
+    else:
+        rows = tables.plate_sheets(spark, data_dir)
     wells = tables.well_positions(spark, wells_dir or data_dir)
     samples = plates.plate_samples(rows).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         problems = plates.duplicate_wells(samples, wells)
         grid = plates.plate_grid(samples, wells).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            return {
+            return out | {
                 "Quarantine": writers.write_report(problems, out_dir, "PlateQuarantine", run_date),
                 "Layout": writers.write_report(plates.plate_layout(grid, plates.layout_columns(wells)), out_dir, "PlateLayout", run_date, partition_by=["workbook"]),
                 "SampleList": writers.write_report(plates.plate_sample_list(grid), out_dir, "PlateSamples", run_date, partition_by=["workbook"]),
@@ -262,6 +274,7 @@ def main(argv=None) -> dict:
     p.add_argument("--export", help="delimited export of the live sheet")
     p.add_argument("--sep", default="\t", help="field separator of the export (default tab)")
     p.add_argument("--skip", type=int, default=0, help="leading lines of each export file above its header")
+    p.add_argument("--columns", choices=sorted(colony.COLUMN_SETS), help="columns of the imported colony (default all)")
     p.add_argument("--manifests", help="folder of breeding manifest TSV files")
     p.add_argument("--workbooks", help="folder of plate workbooks (.xlsx)")
     p.add_argument("--master", help="Spark master, e.g. local[8]; default from the environment")
@@ -271,7 +284,7 @@ def main(argv=None) -> dict:
     run_date = dt.date.fromisoformat(a.date) if a.date else dt.date.today()
     kwargs = {"out_dir": a.out}
     if a.job == "colony-import":
-        result = colony_import_job(spark, a.export, a.out, run_date, sep=a.sep, skip=a.skip)
+        result = colony_import_job(spark, a.export, a.out, run_date, sep=a.sep, skip=a.skip, columns=a.columns)
     elif a.job == "cage-consolidation":
         result = cage_consolidation_job(spark, a.out, run_date, data_dir=a.data, export=a.export)
     elif a.job == "breeder-check":

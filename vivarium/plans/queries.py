@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from vivarium.functions import remap_lineage
 from vivarium.operators import breeding, colony, history, plates, reports, selection, updates
-from vivarium.sources import tables
+from vivarium.sources import delimited, files, tables, workbooks
 from vivarium.session import scratch_path
 from vivarium.sources.tables import SHEET_COLUMNS
 from vivarium.streaming import manifests as manifest_stream
@@ -88,6 +88,11 @@ def colony_file_import(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def export_folder_import(spark: SparkSession, folder: str, skip: int = 2) -> DataFrame:
+    """Rows of a folder of master exports that have any cell filled, with the path of their ``file``."""
+    return colony.drop_blank_rows(delimited.read_delimited(spark, folder, skip=skip, required=SHEET_COLUMNS, file_col="file"))
+
+
 def living_colony_import(spark: SparkSession, data_dir: str) -> DataFrame:
     df = colony.import_colony(tables.colony_sheet(spark, data_dir), drop_dead=True, cages_only=True)
     return df.select(
@@ -367,6 +372,18 @@ def plate_value_map(spark: SparkSession, data_dir: str) -> DataFrame:
     return plates.plate_value_map(ungenotyped_well_assignment(spark, data_dir))
 
 
+def workbook_folder_import(spark: SparkSession, folder: str) -> DataFrame:
+    """Per workbook of a folder: whether it could be read, and the samples and tags in it."""
+    return workbooks.workbook_contents(workbooks.scan_workbooks(spark, folder))
+
+
+def input_folder_freshness(spark: SparkSession, manifests: str, plate_folder: str) -> DataFrame:
+    """When each file of the manifest and workbook folders was last modified."""
+    return plates.file_freshness({
+        "manifest": files.file_listing(spark, manifests, "*.tsv"), "workbook": files.file_listing(spark, plate_folder, "*.xlsx"),
+    })
+
+
 def sample_position_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return plates.sample_position_audit(tables.colony_sheet(spark, data_dir), tables.plate_sheets(spark, data_dir))
 
