@@ -1,10 +1,12 @@
 """The shared building blocks against brute force."""
 
+import glob
 import random
 
 from pyspark.sql import functions as F
 
 from vivarium.operators.core import broadcast_bounded, first_seen_lists, with_position
+from vivarium.session import leaves_only_results
 
 
 def test_first_seen_lists_keeps_null_once(spark):
@@ -19,8 +21,8 @@ def test_first_seen_lists_brute_force(spark):
     rows = [(0 if rnd.random() < 0.6 else rnd.randrange(20), i, rnd.choice(["a", "b", "c", None, "d"]), rnd.randrange(5))
             for i in range(3000)]
     df = spark.createDataFrame(rows, "k int, o int, v string, w int").repartition(6)
-    got = {r.k: (r.vs, r.ws, r.n) for r in first_seen_lists(
-        df, ["k"], "o", {"vs": F.col("v"), "ws": F.col("w")}, aggs=[F.count("*").alias("n")]).collect()}
+    got = {r.k: (r.vs, r.ws, r.n) if r.d == len({*r.vs} - {None}) else None for r in first_seen_lists(
+        df, ["k"], "o", {"vs": F.col("v"), "ws": F.col("w")}, totals={"n": ("rows", None)}, distinct={"d": F.col("v")}).collect()}
     want = {}
     for k, o, v, w in sorted(rows, key=lambda r: r[1]):
         vs, ws, n = want.setdefault(k, ([], [], 0))
@@ -60,3 +62,18 @@ def test_broadcast_bounded(spark):
     big = spark.range(100)
     assert "strategy=broadcast" in plan_text(small.join(broadcast_bounded(small, 10), "id"), "extended")
     assert "strategy=broadcast" not in plan_text(big.join(broadcast_bounded(big, 10), "id"), "extended")
+
+
+def test_a_job_leaves_no_checkpoint_behind(spark, scratch):
+    before = set(glob.glob(f"{spark.sparkContext.getCheckpointDir().removeprefix('file:')}/*"))
+
+    @leaves_only_results
+    def job(spark):
+        ranked = with_position(spark.range(100), "place", ["id"])
+        assert len(glob.glob(f"{spark.sparkContext.getCheckpointDir().removeprefix('file:')}/*")) == len(before) + 1
+        ranked.write.parquet(f"{scratch}/ranked")
+        return {}
+
+    job(spark)
+    assert set(glob.glob(f"{spark.sparkContext.getCheckpointDir().removeprefix('file:')}/*")) == before
+    assert spark.read.parquet(f"{scratch}/ranked").where("place = id + 1").count() == 100

@@ -1,13 +1,18 @@
 """Physical plans: no Python in query plans, column pruning at the scan."""
 
+import datetime as dt
+import glob
+import time
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from helpers import plan_text
-from vivarium.operators import colony
+from vivarium.functions import remap_lineage
+from vivarium.operators import colony, reports
 from vivarium.plans import queries
+from vivarium.sources import writers
 
 STREAMING = {"manifest_stream_ingest", "current_status_stream", "hourly_update_counts"}
 NAMES = sorted(
@@ -39,6 +44,36 @@ def test_cage_report_gathers_only_partition_counts(spark, data_root):
     assert all("HashAggregate" in lines[i + 1] for i in gathers)
 
 
+@pytest.mark.parametrize("name", ["status_rollup", "transfer_report"])
+def test_rollups_read_the_colony_once(spark, data_root, name):
+    assert plan_text(getattr(queries, name)(spark, f"{data_root}/sf0.001"), "simple").count("FileScan") == 1
+
+
+def test_histogram_bounds_come_from_the_summed_values(spark, data_root):
+    rows = spark.read.parquet(f"{data_root}/sf0.001/colony_sheet.parquet").select("sheet_row", "sex", F.length("tag").alias("n"))
+    histogram = reports.weighted_histogram(rows, "sheet_row", "sex", "n")
+    histogram.collect()  # adaptive execution finds the shuffle to reuse when it runs
+    assert "ReusedExchange" in histogram._jdf.queryExecution().executedPlan().toString()
+
+
+def test_plate_grid_pairs_no_tables(spark, data_root):
+    text = plan_text(queries.plate_workbook_processing(spark, f"{data_root}/sf0.001"))
+    assert "Cartesian" not in text and "NestedLoop" not in text and "FullOuter" not in text
+
+
+def test_many_lineage_rules_stay_small(spark):
+    rules = [(f"k{i}", f"k{i + 1}") for i in range(50)]
+    start = time.monotonic()
+    assert spark.range(1).select(remap_lineage(F.lit("K0 x"), rules)).first()[0] == "k50"
+    assert time.monotonic() - start < 5
+
+
+def test_a_small_report_of_a_set_is_one_file(spark, scratch):
+    rows = spark.range(0, 96 * 5, 1, 8).select((F.col("id") % 5).alias("book"), "id")
+    path = writers.write_report(rows, scratch, "Set", dt.date(2026, 12, 1), partition_by=["book"])
+    assert [len(glob.glob(f"{path}/book={k}/part-*")) for k in range(5)] == [1] * 5
+
+
 def test_pedigree_reads_the_sheets_once(spark, data_root):
     """The hops and union branches read the checkpointed link table, not the sheets."""
     text = plan_text(queries.pedigree_three_generations(spark, f"{data_root}/sf0.001"))

@@ -14,8 +14,10 @@ LINEAGE_RULES = [
 
 
 def remap_lineage(lineage: Column, rules=None) -> Column:
-    """Apply ordered containment rules; later rules see earlier results; null stays null."""
-    out = lineage
-    for key, replacement in rules or LINEAGE_RULES:
-        out = F.when(F.lower(out).contains(key), F.lit(replacement)).otherwise(out)
-    return out
+    """Apply ordered containment rules; later rules see earlier results; null stays null.
+
+    The rules are folded over the value, so the expression grows by one entry for each."""
+    steps = F.array(*[F.struct(F.lit(key).alias("key"), F.lit(name).alias("name")) for key, name in rules or LINEAGE_RULES])
+    return F.aggregate(
+        steps, lineage, lambda value, rule: F.when(F.lower(value).contains(rule["key"]), rule["name"]).otherwise(value)
+    )

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vivarium.session import checkpoint_root
+from vivarium.session import cut_lineage
 
 
 def _cols(items) -> list[Column]:
@@ -35,15 +35,12 @@ def with_position(
     counts (one row per partition and group) give the offsets, and a join adds
     them back.  The sorted rows are checkpointed to the shared checkpoint folder
     so that both passes see the same partitions, also after an executor loss."""
-    spark = df.sparkSession
-    checkpoint_root(spark)
     parts = list(partition_by)
     order = _cols(parts) + _cols(order_by)
-    tagged = (
+    tagged = cut_lineage(
         df.orderBy(*order)
         .withColumn("_pos_pid", F.spark_partition_id())
         .withColumn("_pos_mono", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
     )
     counts = tagged.groupBy("_pos_pid", *parts).agg(
         F.count(F.lit(1)).alias("_pos_n"), F.min("_pos_mono").alias("_pos_first")
@@ -77,16 +74,15 @@ def first_seen_lists(
     order: Column | str,
     lists: dict,
     totals: dict | None = None,
-    aggs: Sequence[Column] = (),
-    null_safe_keys: bool = False,
+    distinct: dict | None = None,
 ) -> DataFrame:
     """One row per ``keys`` group with, for every ``lists`` entry (name to Column),
     the distinct values in first-seen order by ``order`` (null kept once).
 
     ``totals`` adds per-group figures computed in the same pass: name to
     (kind, Column) with kind ``rows``, ``count``, ``sum``, ``min``, ``max`` or
-    ``avg``.  ``aggs`` are further aggregate Columns (such as distinct counts),
-    computed separately and joined on the keys.
+    ``avg``.  ``distinct`` adds the number of distinct non-null values of further
+    Columns, counted in the same way as the lists are made.
 
     Each list is built in two steps: first one row per (group, list, value)
     with the value's earliest order key, which Spark pre-aggregates before the
@@ -96,11 +92,12 @@ def first_seen_lists(
     are partial aggregates over those entries, summed up in the second step."""
     keys = list(keys)
     totals = dict(totals or {})
+    distinct = dict(distinct or {})
     order = F.col(order) if isinstance(order, str) else order
     names = list(lists)
     types = {n: _type_of(df, lists[n]) for n in names}
     entries = F.array(*[
-        F.struct(F.lit(i).alias("i"), lists[n].cast("string").alias("v")) for i, n in enumerate(names)
+        F.struct(F.lit(i).alias("i"), c.cast("string").alias("v")) for i, c in enumerate([*lists.values(), *distinct.values()])
     ])
     total_inputs = [
         (F.lit(1) if kind == "rows" else col).alias(f"_t{j}")
@@ -134,6 +131,8 @@ def first_seen_lists(
             final.append(F.min(f"_m{j}").alias(name))
         elif kind == "max":
             final.append(F.max(f"_m{j}").alias(name))
+    for i, name in enumerate(distinct, len(names)):
+        final.append(F.count_if((F.col("_i") == i) & F.col("_v").isNotNull()).alias(name))
     collected = firsts.groupBy(*keys).agg(
         *[
             F.array_sort(F.collect_list(F.when(F.col("_i") == i, F.struct(F.col("_o"), F.col("_v"))))).alias(f"_l{i}")
@@ -141,21 +140,12 @@ def first_seen_lists(
         ],
         *final,
     )
-    collected = collected.select(
+    return collected.select(
         *keys,
         *[F.transform(F.col(f"_l{i}"), lambda x: x["_v"].cast(types[n])).alias(n) for i, n in enumerate(names)],
-        *totals.keys(),
+        *totals,
+        *distinct,
     )
-    if not aggs:
-        return collected
-    scalars = df.groupBy(*keys).agg(*aggs)
-    if null_safe_keys:
-        right = collected.select(*[F.col(k).alias(f"_r_{k}") for k in keys], *names, *totals.keys())
-        cond = F.lit(True)
-        for k in keys:
-            cond = cond & scalars[k].eqNullSafe(right[f"_r_{k}"])
-        return scalars.join(right, cond).drop(*[f"_r_{k}" for k in keys])
-    return scalars.join(collected, keys)
 
 
 def _type_of(df: DataFrame, c: Column) -> str:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from vivarium.functions import is_all_digits, month_end, strip_ws, tag_clean
 from vivarium.operators.colony import parsed_sheet, with_status
-from vivarium.session import checkpoint_root
+from vivarium.session import cut_lineage
 from vivarium.sources.tables import SHEET_COLUMNS
 
 
@@ -51,15 +51,14 @@ def pedigree(history: DataFrame, generations: int = 3) -> DataFrame:
     key that adaptive execution splits.  The two-column link table and every
     frontier read twice are checkpointed to the shared checkpoint folder, so
     the sheets are scanned once rather than once per hop and branch."""
-    checkpoint_root(history.sparkSession)
-    links = parent_links(history).checkpoint(eager=True)
+    links = cut_lineage(parent_links(history))
     frontier = links.select(F.col("child").alias("tag"), F.col("parent").alias("ancestor"))
     found = frontier.withColumn("generation", F.lit(1))
     for g in range(2, generations + 1):
         step = links.select(F.col("child").alias("ancestor"), F.col("parent").alias("_next"))
         frontier = frontier.join(step, "ancestor").select("tag", F.col("_next").alias("ancestor")).distinct()
         if g < generations:
-            frontier = frontier.checkpoint(eager=True)
+            frontier = cut_lineage(frontier)
         found = found.unionByName(frontier.withColumn("generation", F.lit(g)))
     return found.groupBy("tag", "ancestor").agg(F.min("generation").cast("int").alias("generation"))
 

@@ -29,10 +29,9 @@ def cage_consolidation(living: DataFrame) -> DataFrame:
         },
         totals={
             "cage_size": ("rows", None),
-            "disp_count": ("max", F.col("disp_count").cast("double")),
-            "disp_percent": ("max", F.col("disp_percent")),
+            "disp_count": ("sum", F.col("dispensable").cast("double")),
         },
-    )
+    ).withColumn("disp_percent", F.col("disp_count") / F.col("cage_size"))
     report = with_position(report, "report_order", [F.col("disp_percent").desc(), F.col("cage").asc()])
     return report.select(
         "cage", "cage_size", "disp_count", "disp_percent", "sexes", "statuses", "tags",
@@ -111,7 +110,7 @@ def status_rollup(living: DataFrame) -> DataFrame:
         "sheet_row",
         {"lineages": F.col("lineage")},
         totals={"n_rows": ("rows", None)},
-        aggs=[F.count_distinct("cage").alias("n_cages"), F.count_distinct("tag").alias("n_tags")],
+        distinct={"n_cages": F.col("cage"), "n_tags": F.col("tag")},
     ).select("status", "n_rows", "n_cages", "n_tags", "lineages")
 
 
@@ -125,14 +124,13 @@ def transfer_report(living: DataFrame, marks=("transfer", "site_")) -> DataFrame
         ["status"],
         "sheet_row",
         {"cages": F.col("cage"), "tags": F.col("tag"), "lineages": F.col("lineage")},
-        aggs=[F.count_distinct("cage").alias("n_cages"), F.count_distinct("tag").alias("n_tags")],
-    )
+    ).withColumns({"cages": F.array_compact("cages"), "tags": F.array_compact("tags")})
     return lists.select(
         "status",
-        "n_cages",
+        F.size("cages").cast("bigint").alias("n_cages"),
         "cages",
-        "n_tags",
-        F.filter("tags", lambda t: t.isNotNull()).alias("tags"),
+        F.size("tags").cast("bigint").alias("n_tags"),
+        "tags",
         "lineages",
     )
 
@@ -316,14 +314,14 @@ def genotype_shares(top: DataFrame) -> DataFrame:
 
 
 def weighted_histogram(df: DataFrame, x: str, hue: str, weight: str, bins: int = 10) -> DataFrame:
-    """Summed weight per equal-width bin of ``x`` and category ``hue``.
-
-    The bounds are scalar subqueries: Spark computes them once and hands every
-    task the two numbers."""
-    rows = df.where(F.col(weight).isNotNull())
-    lo = rows.select(F.min(x).cast("double")).scalar()
-    hi = rows.select(F.max(x).cast("double")).scalar()
-    rows = rows.withColumns({"_lo": lo, "_hi": hi})
+    """Summed weight per equal-width bin of ``x`` and category ``hue``; rows without either number are left out.
+
+    The weights are first summed by value and category.  The bounds are a scalar subquery
+    over that table; it asks for whole rows, so that both read one and the same shuffle."""
+    rows = df.where(F.col(weight).isNotNull() & F.col(x).isNotNull()).groupBy(x, hue).agg(F.sum(weight).alias(weight))
+    row = F.struct(x, hue, weight)
+    bounds = rows.select(F.struct(F.min(row)[x].cast("double").alias("lo"), F.max(row)[x].cast("double").alias("hi"))).scalar()
+    rows = rows.withColumn("_bounds", bounds).withColumns({"_lo": F.col("_bounds.lo"), "_hi": F.col("_bounds.hi")})
     width = F.col("_hi") - F.col("_lo")
     b = F.when(width == 0, F.lit(1)).otherwise(
         F.least(F.floor((F.col(x) - F.col("_lo")) / width * bins) + 1, F.lit(bins))

@@ -24,17 +24,17 @@ def age_window(
     """Animals whose birth (as midnight) lies in [on - oldest, on - youngest] weeks,
     with lineage and sex matching the case-sensitive patterns (nulls fail)."""
     start, end = cohort_window(on_date, oldest_weeks, youngest_weeks)
-    born = F.col("dob_clean").cast("timestamp_ntz")
-    keep = (
-        (born >= start) & (born <= end)
-        & F.col("lineage").rlike(lineage_pattern)
-        & F.col("sex").rlike(sex_pattern)
-    )
+    keep = _in_window(start, end) & F.col("lineage").rlike(lineage_pattern) & F.col("sex").rlike(sex_pattern)
     return living.where(F.coalesce(keep, F.lit(False))).withColumns(
         {"window_start": start, "window_end": end}
     )
 
 
+def _in_window(start: Column, end: Column) -> Column:
+    born = F.col("dob_clean").cast("timestamp_ntz")
+    return (born >= start) & (born <= end)
+
+
 # Per-sex shipment windows: (cohort, sex pattern, oldest weeks, youngest weeks).
 SHIPMENT_WINDOWS = [("M", "M", 13, 8), ("F", "F", 9, 6.5)]
 
@@ -46,15 +46,21 @@ def shipment_cohort(
     windows=SHIPMENT_WINDOWS,
 ) -> DataFrame:
     """Stack per-sex age windows; ship_order runs over the stack, each window
-    ordered by lineage, then genotype (nulls last), then sheet_row."""
-    parts = None
+    ordered by lineage, then genotype (nulls last), then sheet_row.
+
+    Every animal is tested against all windows at once and repeated for those that it fits."""
+    fits = []
     for i, (cohort, sex_pattern, oldest, youngest) in enumerate(windows):
-        sel = age_window(living, on_date, oldest, youngest, lineage_pattern, sex_pattern).withColumns(
-            {"cohort": F.lit(cohort), "_cohort_no": F.lit(i)}
-        )
-        parts = sel if parts is None else parts.unionByName(sel)
+        start, end = cohort_window(on_date, oldest, youngest)
+        window = F.struct(F.lit(i).alias("number"), F.lit(cohort).alias("cohort"), start.alias("start"), end.alias("end"))
+        fits.append(F.when(_in_window(start, end) & F.col("sex").rlike(sex_pattern), window))
+    stack = living.where(F.col("lineage").rlike(lineage_pattern)).withColumn("_window", F.explode(F.array_compact(F.array(*fits))))
+    stack = stack.withColumns({
+        "window_start": F.col("_window.start"), "window_end": F.col("_window.end"),
+        "cohort": F.col("_window.cohort"), "_cohort_no": F.col("_window.number"),
+    }).drop("_window")
     ranked = with_position(
-        parts,
+        stack,
         "ship_order",
         [F.col("_cohort_no"), F.col("lineage").asc_nulls_last(), F.col("genotype").asc_nulls_last(), F.col("sheet_row")],
     )

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from vivarium.operators import breeding, colony, history, plates, reports, selection, updates
 from vivarium.operators.core import with_position
 from vivarium.plans import queries
+from vivarium.session import leaves_only_results
 from vivarium.sources import delimited, files, tables, workbooks, writers
 from vivarium.sources.tables import SHEET_COLUMNS
 
@@ -42,6 +43,7 @@ def load_sheet(spark: SparkSession, data_dir: str | None = None, export: str | N
     return tables.colony_sheet(spark, data_dir)
 
 
+@leaves_only_results
 def cage_consolidation_job(spark: SparkSession, out_dir: str, run_date: dt.date,
                            data_dir: str | None = None, export: str | None = None) -> dict:
     """AllCages and FemaleCons reports from the live sheet."""
@@ -62,6 +64,7 @@ def cage_consolidation_job(spark: SparkSession, out_dir: str, run_date: dt.date,
     return out
 
 
+@leaves_only_results
 def colony_import_job(spark: SparkSession, export: str, out_dir: str, run_date: dt.date, sep: str = "\t",
                       skip: int = 0, drop_dead: bool = False, cages_only: bool = False,
                       columns: str | None = None, required: Sequence[str] = ("tag", "cage")) -> dict:
@@ -88,6 +91,7 @@ def colony_import_job(spark: SparkSession, export: str, out_dir: str, run_date:
     }
 
 
+@leaves_only_results
 def breeder_check_job(spark: SparkSession, out_dir: str, run_date: dt.date, data_dir: str | None = None,
                       manifests: str | None = None, export: str | None = None) -> dict:
     """Match every manifest breeder slot to the living colony."""
@@ -107,6 +111,7 @@ def breeder_check_job(spark: SparkSession, out_dir: str, run_date: dt.date, data
         living.unpersist()
 
 
+@leaves_only_results
 def plate_job(spark: SparkSession, out_dir: str, run_date: dt.date, data_dir: str | None = None,
               workbook_dir: str | None = None, wells_dir: str | None = None) -> dict:
     """Quarantine bad workbooks, then write per workbook the layout, the sample list and the master rows.
@@ -137,12 +142,14 @@ def plate_job(spark: SparkSession, out_dir: str, run_date: dt.date, data_dir: st
         samples.unpersist()
 
 
+@leaves_only_results
 def current_consolidation_job(spark: SparkSession, data_dir: str, out_dir: str, run_date: dt.date) -> dict:
     """The cage report after merging the delivered status and cage edits."""
     report = queries.current_cage_consolidation(spark, data_dir)
     return {"CurrentCages": writers.write_report(report, out_dir, "CurrentCages", run_date)}
 
 
+@leaves_only_results
 def status_merge_job(spark: SparkSession, data_dir: str, out_dir: str, run_date: dt.date) -> dict:
     """Write the colony with the edits applied and quarantine edits that fit no row."""
     sheet = tables.colony_sheet(spark, data_dir)
@@ -154,6 +161,7 @@ def status_merge_job(spark: SparkSession, data_dir: str, out_dir: str, run_date:
     }
 
 
+@leaves_only_results
 def sheet_validation_job(spark: SparkSession, data_dir: str, out_dir: str, run_date: dt.date) -> dict:
     """Split the sheet into flagged rows (quarantine) and clean rows (passed on unchanged)."""
     flagged = history.sheet_validation(colony.parsed_sheet(tables.colony_sheet(spark, data_dir)))
@@ -169,6 +177,7 @@ def sheet_validation_job(spark: SparkSession, data_dir: str, out_dir: str, run_d
         flagged.unpersist()
 
 
+@leaves_only_results
 def archive_rollover_job(spark: SparkSession, data_dir: str, out_dir: str, run_date: dt.date) -> dict:
     """Write the live and the archive sheet after dead and transferred animals moved to the archive.
 
@@ -194,12 +203,14 @@ def archive_rollover_job(spark: SparkSession, data_dir: str, out_dir: str, run_d
         rolled.unpersist()
 
 
+@leaves_only_results
 def master_upsert_job(spark: SparkSession, data_dir: str, out_dir: str) -> dict:
     """Write the master sheet merged with the plate samples (same inputs give the same table)."""
     merged = queries.master_sheet_upsert(spark, data_dir)
     return {"master": writers.write_table(merged, out_dir, "master-sheet")}
 
 
+@leaves_only_results
 def colony_reports_job(spark: SparkSession, data_dir: str, out_dir: str, run_date: dt.date) -> dict:
     """The everyday dated reports over the live colony."""
     living = colony.living_colony(tables.colony_sheet(spark, data_dir)).persist(StorageLevel.MEMORY_AND_DISK)
@@ -230,6 +241,7 @@ def colony_reports_job(spark: SparkSession, data_dir: str, out_dir: str, run_dat
         living.unpersist()
 
 
+@leaves_only_results
 def colony_planning_job(spark: SparkSession, data_dir: str, out_dir: str, run_date: dt.date) -> dict:
     """Plan ahead: merge half-empty female cages, find inbred matings, and count the cages in use."""
     plan = queries.female_merge_plan(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)

@@ -8,8 +8,11 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from functools import wraps
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Defaults that matter for these jobs: adaptive execution (runtime coalescing,
 # broadcast of small join sides measured at run time, skew-join splitting) and
@@ -59,3 +62,47 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unique folder path under the checkpoint root for one run of ``name``."""
     root = checkpoint_root(spark).rstrip("/")
     return f"{root}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+_scopes: list[list[str]] = []  # folders made within each open temporary_files block
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and go on from there, so that neither a later step
+    nor the loss of an executor computes it again.  ``temporary_files`` deletes the copy."""
+    checkpoint_root(df.sparkSession)
+    saved = df.checkpoint(eager=True)
+    folder = saved._jdf.queryExecution().logical().rdd().getCheckpointFile()
+    if _scopes and folder.isDefined():
+        _scopes[-1].append(folder.get())
+    return saved
+
+
+def delete_folders(spark: SparkSession, folders: list[str]) -> None:
+    """Delete folders that this process made in the shared scratch folder."""
+    jvm, settings = spark._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    for folder in folders:
+        path = jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(settings).delete(path, True)
+
+
+@contextmanager
+def temporary_files(spark: SparkSession) -> Iterator[None]:
+    """Delete at the end of the block every copy that ``cut_lineage`` made within it.  Results that
+    build on them have to be written before."""
+    _scopes.append([])
+    try:
+        yield
+    finally:
+        delete_folders(spark, _scopes.pop())
+
+
+def leaves_only_results(job: Callable[..., dict]) -> Callable[..., dict]:
+    """A job, whose first argument is the session, that deletes its temporary files when it ends."""
+
+    @wraps(job)
+    def run(spark: SparkSession, *args, **kwargs) -> dict:
+        with temporary_files(spark):
+            return job(spark, *args, **kwargs)
+
+    return run

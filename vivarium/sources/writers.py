@@ -37,10 +37,16 @@ def render_text(df: DataFrame, list_sep: str = ", ") -> DataFrame:
 
 def write_report(df: DataFrame, out_dir: str, name: str, run_date: dt.date, sep: str = "\t",
                  partition_by=None) -> str:
-    """Write ``df`` as a dated delimited report (replacing an earlier run's)."""
+    """Write ``df`` as a dated delimited report (replacing an earlier run's).
+
+    With ``partition_by`` it is a set of reports, each in its own folder.  The rows of a report are
+    brought together first, so a small one is one file; a very large one is split by its size."""
     path = f"{out_dir.rstrip('/')}/{dated_name(name, run_date)}"
+    text = render_text(df)
+    if partition_by:
+        text = text.hint("rebalance", *partition_by)
     writer = (
-        render_text(df).write.mode("overwrite").option("header", True).option("sep", sep)
+        text.write.mode("overwrite").option("header", True).option("sep", sep)
         .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
     )
     if partition_by:
