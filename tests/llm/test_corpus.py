@@ -134,6 +134,9 @@ def test_nearest_vectors_match_brute_force(spark, monkeypatch):
         best = [k for k in np.lexsort((np.arange(400), -score)) if k != q][:5]
         hits += len(set(best) & set(got[q]))
     assert set(got) == set(range(0, 400, 10)) and hits >= 0.95 * 200
+    short = df.where("vec_id between 0 and 9").select((F.col("vec_id") + 1000).alias("vec_id"), F.slice("embedding", 1, 7).alias("embedding"))
+    near = vector_search.nearest_neighbours(df.union(short), short, 20).collect()
+    assert len(near) == 90 and all(r.vec_id >= 1000 for r in near)  # a query meets vectors of its own size only
     assert vector_search.nearest_neighbours(df.limit(0), df.limit(0), 5).count() == 0
 
 
@@ -201,6 +204,22 @@ def test_documents_without_any_language_label_are_kept(spark):
     assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == [1, 2]
 
 
+def test_the_pipeline_leaves_a_corpus_its_own_columns(spark, tmp_path):
+    rng = random.Random(6)
+    words = {"en": ["stone", "river", "light", "paper"], "de": ["stein", "fluss", "licht", "papier"]}
+    texts = [(lang, " ".join(rng.choice(words[lang]) + str(rng.randrange(500)) for _ in range(60))) for lang in words for _ in range(40)]
+    texts.append(("en", texts[0][1] + " more"))
+    own = dict.fromkeys(["score", "Lang_Pred", "n_words", "n_removed", "_letters", "letters", "_block", "_id_hash", "_text_hash"])
+    rows = [(k, text, lang, *[f"{name} {k}" for name in own]) for k, (lang, text) in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, " + ", ".join(f"{name} string" for name in own))
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(1, None)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    kept = corpus_pipeline.run(spark, str(tmp_path))
+    assert kept.columns == [*docs.columns, "ids", "n_tokens"]
+    assert sorted(tuple(r)[:-2] for r in kept.collect()) == rows[:-1]
+    assert kept.where("n_tokens >= 60").count() == 80
+
+
 def test_quality_and_toxicity_on_held_out_rows(spark):
     rng = random.Random(0)
     rows = []
@@ -244,3 +263,11 @@ def test_main_text_goes_on_after_icons_and_custom_elements():
             f"<p>Second {icon} part of it.</p><p>Third part of it.</p></article><footer>&copy; us</footer>"
         )
         assert main_text.main_text(page, field) == "A title First part of it. Second part of it. Third part of it.", icon
+
+
+def test_names_count_however_deep_a_page_is_nested():
+    field = main_text.fit_field()
+    for depth in (3, 300, 20_000):
+        nested = "".join(f"<div class='x{'abcdefghij'[k % 10]}'>" for k in range(depth))
+        page = f"<body>{nested}<article><h1>A title</h1><p>First part of it.</p><p>Second part of it.</p></article><footer><p>&copy; us</p></footer>"
+        assert main_text.main_text(page, field) == "A title First part of it. Second part of it.", depth

@@ -18,16 +18,17 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vivarium.llm.words import run_hashes
-from vivarium.session import checkpoint_root
+from vivarium.session import cut_lineage
 
 LEXICON_WORDS = 50_000
-SLICE_CHARS = 2_000_000
+SLICE_BYTES = 200_000  # of text encoded at once; a worker keeps the memory of its largest slice
 _SPACE, _LETTER, _NUMBER, _OTHER, _SPECIAL = range(5)
 _WHITE = [*range(9, 14), 32, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
 _SUFFIXES = ["s", "t", "re", "ve", "m", "ll", "d"]  # split off after an apostrophe
@@ -249,13 +250,13 @@ class Encoder:
 
 
 def _slices(column: pa.Array) -> Iterator[tuple[int, list[str]]]:
-    texts = [t or "" for t in column.to_pylist()]
-    at = size = 0
-    for k, text in enumerate(texts):
-        size += len(text)
-        if size >= SLICE_CHARS or k == len(texts) - 1:
-            yield at, texts[at : k + 1]
-            at, size = k + 1, 0
+    """The texts in slices of about ``SLICE_BYTES`` (at least one text), with each slice's first row."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(column), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    at = 0
+    while at < len(column):
+        to = max(at + 1, int(np.searchsorted(ends, (ends[at - 1] if at else 0) + SLICE_BYTES, side="right")))
+        yield at, [text or "" for text in column.slice(at, to - at).to_pylist()]
+        at = to
 
 
 def count_words(docs: DataFrame, vocabulary: Vocabulary, text_col: str = "text") -> DataFrame:
@@ -280,8 +281,7 @@ def build_lexicon(docs: DataFrame, tokenizer: str, text_col: str = "text", words
     with open(tokenizer, encoding="utf-8") as file:
         content = file.read()
     vocabulary = Vocabulary(content)
-    checkpoint_root(docs.sparkSession)
-    counted = count_words(docs, vocabulary, text_col).checkpoint()
+    counted = cut_lineage(count_words(docs, vocabulary, text_col))
     # Words are taken in classes of similar frequency while they fit, so that no task sends more.
     level = F.floor(F.log2("count") * 16)
     least, total = None, 0
@@ -317,16 +317,17 @@ def build_lexicon(docs: DataFrame, tokenizer: str, text_col: str = "text", words
 
 
 def load_encoder(lexicon: str) -> Encoder:
-    """The encoder of ``build_lexicon``, mapped into memory and kept for the process's next tasks."""
-    if lexicon not in _loaded:
+    """The encoder of ``build_lexicon``, mapped into memory and kept for the process's next tasks until
+    another lexicon is asked for."""
+    if _loaded.get("lexicon") != lexicon:
         path = SparkFiles.get(lexicon)
         with open(path, "rb") as file:
             header = json.loads(file.read(4096))
         parts = {k: np.memmap(path, d, "r", o, tuple(s)) if np.prod(s) else np.zeros(s, d) for k, (d, s, o) in header.items()}
         vocabulary = Vocabulary(parts.pop("tokenizer").tobytes().decode())
         ids, bounds = parts.pop("ids"), parts.pop("bounds")
-        _loaded[lexicon] = Encoder(vocabulary, parts, ids, bounds)
-    return _loaded[lexicon]
+        _loaded["lexicon"], _loaded["encoder"] = lexicon, Encoder(vocabulary, parts, ids, bounds)
+    return _loaded["encoder"]
 
 
 def encode(docs: DataFrame, lexicon: str, text_col: str = "text") -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vivarium.session import checkpoint_root
+from vivarium.session import cut_lineage
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -15,9 +15,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     neighbours, then the smaller ones, until all edges of a component point at its smallest node.
     The steps shuffle edges only, and their number grows with the logarithm of the path lengths.
     Loops and nulls are ignored; nodes without edges do not appear."""
-    checkpoint_root(edges.sparkSession)
     edges = edges.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-    edges = edges.checkpoint()
+    edges = cut_lineage(edges)
     state = None
     while True:
         count, total = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
@@ -32,4 +31,4 @@ def connected_components(edges: DataFrame) -> DataFrame:
         large = large.distinct()
         least = large.groupBy("a").agg(F.min("b").alias("m"))
         small = large.join(least, "a").where("b != m").select(F.col("b").alias("a"), F.col("m").alias("b"))
-        edges = small.union(least).distinct().checkpoint()
+        edges = cut_lineage(small.union(least).distinct())

@@ -21,8 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vivarium.llm.components import connected_components
-from vivarium.llm.words import Words, mix, word_slices
-from vivarium.session import checkpoint_root
+from vivarium.llm.words import Words, free_name, mix, word_slices
+from vivarium.session import cut_lineage
 
 SHINGLE_WORDS = 5
 PERCENT = 80
@@ -125,7 +125,6 @@ def near_duplicates(
     A text of fewer than ``n`` words has one shingle; null and empty texts have none, link with
     nothing and are their own group."""
     spark = docs.sparkSession
-    checkpoint_root(spark)
     shared = spark.sparkContext.broadcast(shingle_frequencies(docs, text_col, n))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -147,9 +146,9 @@ def near_duplicates(
 
     id_type = docs.schema[id_col].dataType.simpleString()
     texts = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_hash"), F.col(text_col).alias("text"))
-    rows = texts.mapInArrow(
+    rows = cut_lineage(texts.mapInArrow(
         describe, f"id {id_type}, text_hash bigint, n_shingles bigint, node bigint, matches int, prefix array<bigint>"
-    ).checkpoint()
+    ))
 
     # Lists of prefix shingles: short ones give pairs, long ones put their documents in one group.
     entries = rows.select("node", "matches", F.explode("prefix").alias("token"))
@@ -218,9 +217,9 @@ def near_duplicates(
             "node": pa.array(node), "label": pa.array(label), "links": pa.array(links), "tiles": table["tiles"],
         })
 
-    decided = sent.groupBy("component", "i", "j").applyInArrow(
+    decided = cut_lineage(sent.groupBy("component", "i", "j").applyInArrow(
         compare, "node bigint, label bigint, links bigint, tiles int"
-    ).checkpoint()
+    ))
     whole = decided.where("tiles = 1").select("node", F.col("label").alias("component"))
     joined = connected_components(decided.where("tiles > 1").select(F.col("node").alias("a"), F.col("label").alias("b")))
     degree = decided.groupBy("node").agg(F.sum("links").alias("links"))
@@ -242,9 +241,10 @@ def keep_one(
 ) -> DataFrame:
     """One document of each group of ``near_duplicates``, the one with the smallest id, with all its
     columns.  Null and empty texts are kept; of rows with one id and text, one is."""
-    keys = [F.xxhash64(id_col).alias("_id_hash"), F.col("text_hash").alias("_text_hash")]
+    hashes = [free_name(docs.columns, name) for name in ("_id_hash", "_text_hash")]
+    keys = [F.xxhash64(id_col).alias(hashes[0]), F.col("text_hash").alias(hashes[1])]
     first = near_duplicates(docs, id_col, text_col, n, percent).where("first").select(*keys)
     # The join and the removal of repeated rows use the same plain keys and so one shuffle of the text.
-    hashed = docs.withColumns({"_id_hash": F.xxhash64(id_col), "_text_hash": F.xxhash64(text_col)})
-    kept = hashed.join(first, ["_id_hash", "_text_hash"], "left_semi").dropDuplicates(["_id_hash", "_text_hash"])
+    hashed = docs.withColumns({hashes[0]: F.xxhash64(id_col), hashes[1]: F.xxhash64(text_col)})
+    kept = hashed.join(first, hashes, "left_semi").dropDuplicates(hashes)
     return kept.select(*docs.columns)

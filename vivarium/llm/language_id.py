@@ -14,6 +14,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from vivarium.llm.words import free_name
 
 SEGMENT = 64  # bytes read from a fresh state
 UNITS = 8  # per direction
@@ -168,9 +171,10 @@ def predict_languages(docs: DataFrame, tagger: ByteTagger, text_col: str = "text
 
     A null text, or one without any letter, is ``und`` with score 0.  Columns of those names are
     replaced; all others, and repeated rows, stay as they are."""
-    docs = docs.drop("lang_pred", "score", "_letters").withColumn(
-        "_letters", F.coalesce(F.col(text_col).rlike(r"\p{L}"), F.lit(False))
-    )
+    docs = docs.drop("lang_pred", "score")
+    letters = free_name(docs.columns, "letters")
+    schema = T.StructType([*docs.schema, T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())])
+    docs = docs.withColumn(letters, F.coalesce(F.col(text_col).rlike(r"\p{L}"), F.lit(False)))
     shared = docs.sparkSession.sparkContext.broadcast(tagger)
     column = docs.columns.index(text_col)
 
@@ -179,11 +183,10 @@ def predict_languages(docs: DataFrame, tagger: ByteTagger, text_col: str = "text
             p = shared.value.document_probabilities(batch[column])
             best = pa.array([shared.value.labels[k] for k in p.argmax(axis=1)], pa.string())
             score = pa.array(np.clip(p.max(axis=1), 0, 1), pa.float64())
-            known = batch["_letters"]
+            known = batch[letters]
             yield pa.record_batch(
                 [*batch.columns[:-1], pc.if_else(known, best, UNKNOWN), pc.if_else(known, score, 0.0)],
                 [*batch.schema.names[:-1], "lang_pred", "score"],
             )
 
-    schema = docs.drop("_letters").schema.add("lang_pred", "string").add("score", "double")
     return docs.mapInArrow(predict, schema)

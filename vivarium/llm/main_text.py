@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -36,13 +37,31 @@ _INLINE = frozenset(
 _EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
 
-def leaf_blocks(page: str) -> list[tuple[str, tuple[str, ...], float]]:
-    """The blocks of a page in order: text with single spaces and decoded references, the names it
+class Place:
+    """An open element: the names that it adds to those of the elements around it."""
+
+    __slots__ = ("around", "own", "score")
+
+    def __init__(self, around: Place | None, own: tuple[str, ...]):
+        self.around, self.own, self.score = around, own, None
+
+    def path(self) -> list[Place]:
+        """This element and those around it, innermost first."""
+        path = [self]
+        while path[-1].around:
+            path.append(path[-1].around)
+        return path
+
+
+def leaf_blocks(page: str) -> list[tuple[str, Place, float]]:
+    """The blocks of a page in order: text with single spaces and decoded references, the element it
     lies in, and the share of it inside links."""
-    blocks: list[tuple[str, tuple[str, ...], float]] = []
-    stack: list[tuple[str, tuple[str, ...]]] = [("", ())]
+    blocks: list[tuple[str, Place, float]] = []
+    stack: list[tuple[str, Place]] = [("", Place(None, ()))]
+    known: set[str] = set()  # names of all open elements
     pieces: list[str] = []
     linked, links, at = 0, 0, 0
+    open_tags: Counter[str] = Counter()
 
     def close() -> None:
         nonlocal linked
@@ -53,6 +72,14 @@ def leaf_blocks(page: str) -> list[tuple[str, tuple[str, ...], float]]:
             pieces.clear()
         linked = 0
 
+    def leave() -> str:
+        name, place = stack.pop()
+        known.difference_update(place.own)
+        open_tags[name] -= 1
+        if not open_tags[name]:
+            del open_tags[name]
+        return name
+
     for tag in _TAG.finditer(page):
         if tag.start() > at:
             pieces.append(page[at : tag.start()])
@@ -68,16 +95,19 @@ def leaf_blocks(page: str) -> list[tuple[str, tuple[str, ...], float]]:
             continue
         close()
         if ends:
-            depth = next((k for k in range(len(stack) - 1, 0, -1) if stack[k][0] == name), 0)
-            if depth:
-                del stack[depth:]
+            if name in open_tags:
+                while leave() != name:
+                    pass
         elif name not in _EMPTY:
             if stack[-1][0] == "p" or name in ("li", "td", "tr") and stack[-1][0] == name:
-                stack.pop()
+                leave()
             names = [f"<{name}>"]
             for value in _NAMES.findall(tag[4] or ""):
                 names += [f".{part.lower()}" for part in _PART.findall(value)]
-            stack.append((name, tuple(dict.fromkeys([*stack[-1][1], *names])) if len(stack) < 200 else stack[-1][1]))
+            own = tuple(part for part in dict.fromkeys(names) if part not in known)
+            known.update(own)
+            open_tags[name] += 1
+            stack.append((name, Place(stack[-1][1], own)))
     pieces.append(page[at:])
     close()
     return blocks
@@ -96,7 +126,6 @@ class BlockField:
     def __init__(self) -> None:
         self.weights: dict[str, float] = {}
         self.pairs = np.zeros((2, 2))
-        self._sums: dict[tuple[str, ...], float] = {}
 
     def fit(self, pages: list[tuple[list[list[str]], list[int]]], rounds: int = 40, penalty: float = 0.02) -> BlockField:
         """Maximise the conditional likelihood of the labels by adaptive gradient steps."""
@@ -126,16 +155,23 @@ class BlockField:
         self.weights = dict(zip(names, w.tolist()))
         return self
 
-    def decode(self, blocks: list[tuple[str, tuple[str, ...], float]]) -> list[bool]:
+    def _score(self, place: Place) -> float:
+        """Sum of the weights of all names around a block; each element is summed once."""
+        new, around = [], place
+        while around and around.score is None:
+            new.append(around)
+            around = around.around
+        total = around.score if around else 0.0
+        for around in reversed(new):
+            around.score = total = total + sum(self.weights.get(name, 0.0) for name in around.own)
+        return total
+
+    def decode(self, blocks: list[tuple[str, Place, float]]) -> list[bool]:
         """The likeliest labels of a page's blocks."""
         (stay, enter), (leave, go_on) = self.pairs.tolist()
         outside, inside, steps = 0.0, 0.0, []
-        for k, (text, names, share) in enumerate(blocks):
-            if names not in self._sums:
-                if len(self._sums) > 100_000:
-                    self._sums.clear()
-                self._sums[names] = sum(self.weights.get(f, 0.0) for f in names)
-            score = self._sums[names] + sum(self.weights.get(f, 0.0) for f in _looks(text, share))
+        for k, (text, place, share) in enumerate(blocks):
+            score = self._score(place) + sum(self.weights.get(f, 0.0) for f in _looks(text, share))
             if k:
                 steps.append((inside + leave > outside + stay, inside + go_on >= outside + enter))
                 outside, inside = max(outside + stay, inside + leave), max(outside + enter, inside + go_on)
@@ -156,7 +192,10 @@ def fit_field(pages: list[list[tuple[str, int]]] | None = None) -> BlockField:
         marked = "".join(_TEXT.sub(lambda m, k=label: f">{chr(1 + k)}{m[1]}", ">" + part)[1:] for part, label in page)
         blocks = leaf_blocks(marked)
         labels = [int(chr(2) in text) for text, _, _ in blocks]
-        clean = [(text.replace(chr(1), "").replace(chr(2), "") or " ", names, share) for text, names, share in blocks]
+        clean = [
+            (text.replace(chr(1), "").replace(chr(2), "") or " ", [name for around in place.path() for name in around.own], share)
+            for text, place, share in blocks
+        ]
         if blocks:
             ready.append(([[*names, *_looks(text, share)] for text, names, share in clean], labels))
     return BlockField().fit(ready)

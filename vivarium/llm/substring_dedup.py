@@ -20,8 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from vivarium.llm.words import Words, mix, text_column, without, word_slices
-from vivarium.session import checkpoint_root
+from vivarium.llm.words import Words, free_name, mix, text_column, without, word_slices
+from vivarium.session import cut_lineage
 
 WINDOW_WORDS = 35
 BLOCK_BYTES = 16_000_000
@@ -130,12 +130,12 @@ def remove_repeats(
     words of the input and those removed.  White space between kept words stays as it was.  A null
     text stays null with no words; texts shorter than a window stay as they are; repeated rows
     repeat each other and are emptied if long enough."""
-    checkpoint_root(docs.sparkSession)
-    docs = docs.drop("n_words", "n_removed", "_block")
+    docs = docs.drop("n_words", "n_removed")
+    block = free_name(docs.columns, "_block")
     column = docs.columns.index(text_col)
     size = docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
     parts = max(1, math.ceil(size / BLOCK_BYTES))
-    dealt = F.pmod(F.xxhash64(id_col, F.octet_length(text_col)), F.lit(parts)).cast("int").alias("_block")
+    dealt = F.pmod(F.xxhash64(id_col, F.octet_length(text_col)), F.lit(parts)).cast("int")
 
     def send_halves(key: tuple, table: pa.Table) -> pa.Table:
         return _messages(key[0].as_py(), 1, [_halves(w, window)[2] for _, w in word_slices(table["text"])], parts)
@@ -171,15 +171,15 @@ def remove_repeats(
             removed.append(total[words.first[1:]] - total[words.first[:-1]])
             pieces.append(data.tobytes())
             lengths.append(length)
-        table = table.drop_columns(["_block"]).set_column(column, text_col, text_column(text, pieces, lengths))
+        table = table.drop_columns([block]).set_column(column, text_col, text_column(text, pieces, lengths))
         table = table.append_column("n_words", pa.array(np.concatenate([*counts, np.zeros(0, int)]), pa.int64()))
         return table.append_column("n_removed", pa.array(np.concatenate([*removed, np.zeros(0, int)]), pa.int64()))
 
-    texts = docs.select(dealt, F.col(text_col).alias("text"))
+    texts = docs.select(dealt.alias("_block"), F.col(text_col).alias("text"))
     halves = texts.groupBy("_block").applyInArrow(send_halves, _MESSAGE)
-    replies = halves.groupBy("part").applyInArrow(_answer, _REPLY).checkpoint()
-    whole = docs.select("*", dealt)  # the same for both steps, so that its shuffle is written once
-    windows = whole.groupBy("_block").cogroup(replies.groupBy("_block")).applyInArrow(send_windows, _MESSAGE)
+    replies = cut_lineage(halves.groupBy("part").applyInArrow(_answer, _REPLY))
+    whole = docs.select("*", dealt.alias(block))  # the same for both steps, so that its shuffle is written once
+    windows = whole.groupBy(block).cogroup(replies.groupBy("_block")).applyInArrow(send_windows, _MESSAGE)
     replies = replies.union(windows.groupBy("part").applyInArrow(_answer, _REPLY))
     schema = T.StructType([*docs.schema, T.StructField("n_words", T.LongType()), T.StructField("n_removed", T.LongType())])
-    return whole.groupBy("_block").cogroup(replies.groupBy("_block")).applyInArrow(cut, schema)
+    return whole.groupBy(block).cogroup(replies.groupBy("_block")).applyInArrow(cut, schema)

@@ -9,6 +9,7 @@ how differently labelled documents use them."""
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -66,11 +67,15 @@ class ToxicityChain:
         return _hits(words, self.terms, self._found)
 
     def fit(self, x: np.ndarray, labels: np.ndarray) -> ToxicityChain:
-        fold = np.arange(len(x)) % FOLDS
+        # Equal documents share a fold, so that no prediction has seen its own row.
+        fold = np.array([zlib.crc32(row.tobytes()) for row in x]) % FOLDS
         for y in labels.T:
             self.models.append(fit_logistic(x, y))
             outside = np.zeros(len(x))
-            for k in range(FOLDS):
+            for k in np.unique(fold):
+                if (fold == k).all():  # equal documents only
+                    outside[:] = y.mean()
+                    continue
                 outside[fold == k] = apply_logistic(x[fold == k], fit_logistic(x[fold != k], y[fold != k]))
             x = np.column_stack([x, outside])
         return self

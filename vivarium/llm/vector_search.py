@@ -87,8 +87,8 @@ def nearest_neighbours(
     except those of its own id: ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
 
     Ties go to the smaller id; with fewer candidates all are returned.  Vectors that are null, empty,
-    zero, of another size than most, or hold null or non-finite entries take no part.  Every vector
-    is coded and searched.  Vectors and queries are both cut into blocks of about ``BLOCK_ROWS``, and
+    zero or hold null or non-finite entries take no part.  Every other vector is coded and searched; a
+    query only meets vectors of its own size.  Vectors and queries are both cut into blocks of about ``BLOCK_ROWS``, and
     every pair of blocks is a group of its own, so what a task holds does not grow with either table.
     Ids are whole numbers; a repeated id counts as several candidates."""
     values = F.col(vector_col).cast("array<double>")
@@ -97,10 +97,7 @@ def nearest_neighbours(
     )
     pick = [F.col(id_col).cast("long").alias("id"), values.alias("v")]
     rows, asked = (df.where(F.col(id_col).isNotNull() & sound).select(*pick) for df in (vectors, queries))
-    sizes = rows.groupBy(F.size("v").alias("size")).count().orderBy(F.desc("count"), "size").collect()
-    size, total = (sizes[0]["size"], sizes[0]["count"]) if sizes else (0, 0)
-    rows, asked = (df.where(F.size("v") == size) for df in (rows, asked))
-    blocks, asked_blocks = (max(1, math.ceil(n / BLOCK_ROWS)) for n in (total, asked.count()))
+    blocks, asked_blocks = (max(1, math.ceil(df.count() / BLOCK_ROWS)) for df in (rows, asked))
 
     def drawn(count: int) -> Column:
         return F.pmod(F.xxhash64("id"), F.lit(count)).cast("int")  # by id, so equal vectors are spread too
@@ -108,9 +105,9 @@ def nearest_neighbours(
     def each(count: int) -> Column:
         return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
 
-    pair = ["block", "asked_block"]
-    rows = rows.select("id", "v", drawn(blocks).alias("block"), each(asked_blocks).alias("asked_block"))
-    asked = asked.select("id", "v", each(blocks).alias("block"), drawn(asked_blocks).alias("asked_block"))
+    pair = ["size", "block", "asked_block"]
+    rows = rows.select("id", "v", F.size("v").alias("size"), drawn(blocks).alias("block"), each(asked_blocks).alias("asked_block"))
+    asked = asked.select("id", "v", F.size("v").alias("size"), each(blocks).alias("block"), drawn(asked_blocks).alias("asked_block"))
 
     def search(block: pa.Table, asked: pa.Table) -> pa.Table:
         found, scores, owners = [], [], []

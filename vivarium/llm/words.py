@@ -7,7 +7,7 @@ word, and of every run of ``n`` words, in a fixed number of passes whatever ``n`
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +17,14 @@ SLICE_BYTES = 1 << 16
 
 _EMPTY, _SPACE = (pa.scalar(x, pa.large_string()) for x in ("", " "))
 
+def free_name(columns: Iterable[str], name: str) -> str:
+    """``name`` with as many underscores in front as it takes to be none of ``columns``, in any case."""
+    taken = {column.lower() for column in columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
 _BASE = 0x9E3779B97F4A7C15  # odd, so that it has an inverse modulo 2**64
 _INVERSE = pow(_BASE, -1, 1 << 64)
 
