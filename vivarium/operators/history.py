@@ -5,10 +5,10 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from vivarium.functions import is_all_digits, month_end, strip_ws, tag_clean
+from vivarium.functions import is_all_digits, month_end, remap_lineage, strip_ws, tag_clean
 from vivarium.operators.colony import parsed_sheet, with_status
 from vivarium.session import cut_lineage
 from vivarium.sources.tables import SHEET_COLUMNS
@@ -289,3 +289,52 @@ def note_links(history: DataFrame) -> DataFrame:
     return links.withColumn("mutual", F.count(F.lit(1)).over(both_ways) == 2).join(on_sheet, "mentioned", "left").select(
         "tag_clean", "mentioned", "n_notes", F.coalesce("on_sheet", F.lit(False)).alias("on_sheet"), "mutual"
     )
+
+
+def first_records(rows: DataFrame, *order: Column) -> DataFrame:
+    """One row for each tag, the first in ``order`` and then live before archive and by sheet row; rows
+    without a tag all stay.  A min-aggregate on a key of their own keeps the latter spread."""
+    own = F.concat_ws(" ", F.lit("row"), "sheet", "sheet_row")
+    place = F.struct(*order, F.col("sheet") != "live", F.col("sheet_row"))
+    columns = F.struct(*rows.columns)
+    return rows.groupBy(F.coalesce("tag_clean", own)).agg(F.min_by(columns, place).alias("_row")).select("_row.*")
+
+
+def lineage_survival(history: DataFrame, until: str = "2026-12-31") -> DataFrame:
+    """Kaplan-Meier estimate of each lineage's survival by age in weeks, one row for every age at which
+    an animal died.  Animals alive at ``until`` count as at risk up to their age on that day.
+
+    Deaths and transfers without a date, and dates before birth, are left out."""
+    end, left = F.lit(until).cast("date"), F.col("parsed_dod")
+    rows = history.withColumn("lineage_canonical", remap_lineage(F.col("lineage"))).where(
+        F.col("lineage_canonical").isNotNull() & (F.col("dob_clean") <= end)
+        & (left.isNotNull() | ~(F.col("dead") | F.col("transferred"))) & (left.isNull() | (left >= F.col("dob_clean")))
+    ).select("sheet", "sheet_row", "tag_clean", "lineage_canonical", "dob_clean", "parsed_dod")
+    died = F.coalesce(left <= end, F.lit(False))
+    age = F.floor(F.datediff(F.when(died, left).otherwise(end), F.col("dob_clean")) / 7).cast("bigint")
+    ages = first_records(rows, left.isNull(), left).groupBy("lineage_canonical", age.alias("age_weeks")).agg(
+        F.count(F.lit(1)).alias("_n"), F.count_if(died).alias("n_died")
+    )
+    # A lineage has one row per week of age here, so these windows are short.
+    older = Window.partitionBy("lineage_canonical").orderBy(F.desc("age_weeks"))
+    younger = Window.partitionBy("lineage_canonical").orderBy("age_weeks")
+    risk = ages.withColumn("n_at_risk", F.sum("_n").over(older))
+    survival = F.product(1 - F.col("n_died") / F.col("n_at_risk")).over(younger)
+    return risk.withColumn("survival", survival).where("n_died > 0").select("lineage_canonical", "age_weeks", "n_at_risk", "n_died", "survival")
+
+
+def breeder_transmission(genotyped: DataFrame) -> DataFrame:
+    """Per parent: its own number of active hgRNAs and the mean and largest number among its offspring.
+
+    ``genotyped`` is the parsed history with genotype columns.  Only rows with all three counts are
+    used.  A parent cell that lists several animals names no certain parent."""
+    used = first_records(genotyped.dropna(subset=["e_num", "i_num", "s_num"]).select(
+        "sheet", "sheet_row", "tag_clean", "father", "mother", F.col("summed_hgrnas_active").alias("active")
+    ))
+    parents = [F.when(~F.contains(F.col(cell), F.lit("/")), tag_clean(F.col(cell))) for cell in ("father", "mother")]
+    offspring = used.select(F.explode(F.array_distinct(F.array_compact(F.array(*parents)))).alias("parent"), "active")
+    summary = offspring.groupBy("parent").agg(
+        F.count(F.lit(1)).alias("n_offspring"), F.avg("active").alias("mean_offspring_active"), F.max("active").alias("max_offspring_active")
+    )
+    own = used.where(F.col("tag_clean").isNotNull()).select(F.col("tag_clean").alias("parent"), F.col("active").alias("parent_active"))
+    return summary.join(own, "parent", "left").select("parent", "parent_active", "n_offspring", "mean_offspring_active", "max_offspring_active")

@@ -490,3 +490,29 @@ def merge_plan_counts(plan: DataFrame) -> DataFrame:
     return plan.groupBy("lineage").agg(
         F.count_distinct("cage").alias("present_cages"), F.max("new_cage_no").alias("new_cages")
     )
+
+
+def cage_conflicts(current: DataFrame, most_animals: int = 5) -> DataFrame:
+    """Cages with too many animals, or with both sexes although no status there speaks of breeding.
+
+    ``current`` is the validated sheet with all edits applied.  Rows of one tag in a cage are one
+    animal, rows without a tag one each; they are counted per tag first, so a crowded cage is spread."""
+    housed = current.where(F.col("cage").isNotNull() & ~F.col("header_row") & ~F.col("dead") & ~F.col("transferred"))
+    sex = F.lower(strip_ws(F.col("sex")))
+    per_tag = housed.groupBy("cage", "tag_clean").agg(
+        F.count(F.lit(1)).alias("_rows"), F.count_if(sex == "f").alias("_f"), F.count_if(sex == "m").alias("_m"),
+        F.bool_or(F.col("status").rlike("breed|tier1")).alias("_breeds"),
+    )
+
+    def animals(rows: str):
+        one_each = F.col("tag_clean").isNull()
+        return F.sum(F.when(one_each, F.col(rows)).otherwise(F.least(F.col(rows), F.lit(1)))).cast("bigint")
+
+    cages = per_tag.groupBy("cage").agg(
+        animals("_rows").alias("n_animals"), animals("_f").alias("n_female"), animals("_m").alias("n_male"),
+        F.bool_or("_breeds").alias("_breeds"), F.array_sort(F.collect_list("tag_clean")).alias("tags"),
+    )
+    return cages.select(
+        "cage", "n_animals", "n_female", "n_male", (F.col("n_animals") > most_animals).alias("overcrowded"),
+        ((F.col("n_female") > 0) & (F.col("n_male") > 0) & ~F.col("_breeds")).alias("mixed_sex"), "tags",
+    ).where("overcrowded or mixed_sex")

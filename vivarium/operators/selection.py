@@ -54,7 +54,9 @@ def shipment_cohort(
         start, end = cohort_window(on_date, oldest, youngest)
         window = F.struct(F.lit(i).alias("number"), F.lit(cohort).alias("cohort"), start.alias("start"), end.alias("end"))
         fits.append(F.when(_in_window(start, end) & F.col("sex").rlike(sex_pattern), window))
-    stack = living.where(F.col("lineage").rlike(lineage_pattern)).withColumn("_window", F.explode(F.array_compact(F.array(*fits))))
+    bounds = [cohort_window(on_date, oldest, youngest) for _, _, oldest, youngest in windows]
+    any_age = _in_window(F.array_min(F.array(*[start for start, _ in bounds])), F.array_max(F.array(*[end for _, end in bounds])))
+    stack = living.where(F.col("lineage").rlike(lineage_pattern) & any_age).withColumn("_window", F.explode(F.array_compact(F.array(*fits))))
     stack = stack.withColumns({
         "window_start": F.col("_window.start"), "window_end": F.col("_window.end"),
         "cohort": F.col("_window.cohort"), "_cohort_no": F.col("_window.number"),

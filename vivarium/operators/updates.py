@@ -151,7 +151,8 @@ def cage_occupancy_history(
     (UTC), else in the sheet's; an edit to an empty text takes it out of its cage.
 
     Only the last cage edit of a month matters, so an animal brings at most one edit per month to
-    the join, however often it was moved."""
+    the join, however often it was moved.  They cut its time into stays, one for each cage, and only
+    these are spread over the months."""
     first, last = F.lit(first_month).cast("date"), F.lit(last_month).cast("date")
 
     def utc_day(time: str):
@@ -170,23 +171,25 @@ def cage_occupancy_history(
         "_from": F.greatest(F.last_day("dob_clean"), first),
         "_until": F.least(F.date_sub(F.trunc("_leaves", "month"), 1), last),
     }).where("_from <= _until")
-    months = F.sequence(F.trunc("_from", "month"), F.trunc("_until", "month"), F.expr("interval 1 month"))
-    monthly_rows = (
-        with_join_key(housed).join(moves, "_key", "left")
-        .select(tag_clean(F.col("tag")).alias("tag"), "_sheet_cage", "_moves", F.explode(months).alias("_month"))
-        .withColumn("month_end", F.last_day("_month"))
+    # The sheet's cage, then one stay from each moving month on until the month before the next move.
+    before = F.array(F.struct(F.lit(None).cast("date").alias("month"), F.col("_sheet_cage").alias("cage")))
+    places = F.concat(before, F.coalesce("_moves", F.slice(before, 1, 0)))
+    stays = F.transform("_places", lambda place, k: F.struct(
+        F.nullif(place["cage"], F.when(k > 0, F.lit(""))).alias("cage"),
+        F.greatest("_from", place["month"]).alias("begin"),
+        F.least("_until", F.last_day(F.add_months(F.get("_places", k + 1)["month"], -1))).alias("end"),
+    ))
+    housed_stays = F.filter("_stays", lambda stay: stay["cage"].isNotNull() & (stay["begin"] <= stay["end"]))
+    placed = (
+        with_join_key(housed).join(moves, "_key", "left").withColumn("_places", places).withColumn("_stays", stays)
+        .select(tag_clean(F.col("tag")).alias("tag"), F.inline(housed_stays))
+        .select("cage", "tag", F.explode(F.sequence(F.trunc("begin", "month"), F.trunc("end", "month"), F.expr("interval 1 month"))).alias("_month"))
+        .select("cage", F.last_day("_month").alias("month_end"), "tag")
     )
-    made = F.filter("_moves", lambda m: m["month"] <= F.col("month_end"))
-    latest = F.get(F.reverse(made), F.lit(0))
-    placed = monthly_rows.select(
-        F.when(latest.isNotNull(), F.nullif(latest["cage"], F.lit(""))).otherwise(F.col("_sheet_cage")).alias("cage"),
-        "month_end", "tag",
-    ).where(F.col("cage").isNotNull())
-    animals = placed.groupBy("cage", "month_end", "tag").agg(F.count(F.lit(1)).alias("_rows"))
-    return animals.groupBy("cage", "month_end").agg(
-        F.sum(F.when(F.col("tag").isNull(), F.col("_rows")).otherwise(1)).cast("bigint").alias("n_animals"),
-        F.array_sort(F.collect_list("tag")).alias("tags"),
+    housed = placed.groupBy("cage", "month_end").agg(
+        F.array_sort(F.collect_set("tag")).alias("tags"), F.count_if(F.col("tag").isNull()).alias("_untagged")
     )
+    return housed.select("cage", "month_end", (F.size("tags") + F.col("_untagged")).cast("bigint").alias("n_animals"), "tags")
 
 
 def occupied_cages(occupancy: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vivarium.operators import breeding, colony, history, plates, reports, selection, updates
+from vivarium.operators import breeding, colony, history, plates, refresh, reports, selection, updates
 from vivarium.operators.core import with_position
 from vivarium.plans import queries
 from vivarium.session import leaves_only_results
@@ -177,30 +177,59 @@ def sheet_validation_job(spark: SparkSession, data_dir: str, out_dir: str, run_d
         flagged.unpersist()
 
 
+def _numbered(rows: DataFrame, sheet: DataFrame) -> DataFrame:
+    """``rows`` numbered on from the last row of ``sheet``."""
+    last = sheet.agg(F.max("sheet_row")).first()[0]
+    order = [F.col("sheet_row").asc_nulls_last(), *[F.col(c) for c in SHEET_COLUMNS]]
+    numbered = with_position(rows, "_row", order, start=0 if last is None else last + 1)
+    return numbered.select(F.col("_row").cast("bigint").alias("sheet_row"), *SHEET_COLUMNS)
+
+
+def _write_sheets(moved: DataFrame, live: DataFrame, archive: DataFrame, out_dir: str, run_date: dt.date) -> dict:
+    """Write both sheets after rows moved between them.  Rows new to a sheet are numbered on from its last row.
+
+    Both are made from the inputs, which stay as they are, so a run that was stopped is repeated
+    without losing or doubling rows."""
+    moved = moved.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        sheets = {}
+        for name, before in {"live": live, "archive": archive}.items():
+            own = moved.where(F.col("sheet") == name)
+            stayed = own.where(F.col("from_sheet") == name).select("sheet_row", *SHEET_COLUMNS)
+            sheets[name] = writers.write_table(
+                stayed.unionByName(_numbered(own.where(F.col("from_sheet") != name), before)), out_dir, f"sheet-{name}", run_date
+            )
+        rows = {(r["from_sheet"], r["sheet"]): r["count"] for r in moved.groupBy("from_sheet", "sheet").count().collect()}
+        added = rows.get(("plate", "live"), 0) + rows.get(("plate", "archive"), 0)
+        counts = {"added": added, "moved": rows.get(("live", "archive"), 0)}
+        counts["dropped"] = live.count() - counts["moved"] - rows.get(("live", "live"), 0)
+        log.info("sheets written: %s", counts)
+        return counts | sheets
+    finally:
+        moved.unpersist()
+
+
 @leaves_only_results
 def archive_rollover_job(spark: SparkSession, data_dir: str, out_dir: str, run_date: dt.date) -> dict:
-    """Write the live and the archive sheet after dead and transferred animals moved to the archive.
+    """Write the live and the archive sheet after dead and transferred animals moved to the archive."""
+    live, archive = tables.colony_sheet(spark, data_dir), tables.colony_archive(spark, data_dir)
+    return _write_sheets(history.archive_rollover(live, archive), live, archive, out_dir, run_date)
 
-    Moved rows are numbered on from the last archive row.  Both sheets are made from the inputs,
-    which stay as they are, so a run that was stopped is repeated without losing or doubling rows."""
+
+@leaves_only_results
+def colony_refresh_job(spark: SparkSession, data_dir: str, out_dir: str, run_date: dt.date) -> dict:
+    """The regular run: take over plate samples and delivered edits, archive who left, write both sheets.
+
+    Edits that fit no animal of the live sheet are set aside."""
     live, archive = tables.colony_sheet(spark, data_dir), tables.colony_archive(spark, data_dir)
-    rolled = history.archive_rollover(live, archive).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        cells = ["sheet_row", *SHEET_COLUMNS]
-        moved = rolled.where("from_sheet = 'live' and sheet = 'archive'")
-        last = archive.agg(F.max("sheet_row")).first()[0]
-        numbered = with_position(moved, "_row", [F.col("sheet_row").asc()], start=0 if last is None else last + 1)
-        added = numbered.select(F.col("_row").cast("bigint").alias("sheet_row"), *SHEET_COLUMNS)
-        counts = {"moved": moved.count(), "dropped": live.count() - rolled.where("from_sheet = 'live'").count()}
-        log.info("archive rollover: %s", counts)
-        return counts | {
-            "live": writers.write_table(rolled.where("sheet = 'live'").select(*cells), out_dir, "sheet-live", run_date),
-            "archive": writers.write_table(
-                rolled.where("from_sheet = 'archive'").select(*cells).unionByName(added), out_dir, "sheet-archive", run_date
-            ),
-        }
-    finally:
-        rolled.unpersist()
+    samples, edits = plates.plate_samples(tables.plate_sheets(spark, data_dir)), tables.status_updates(spark, data_dir)
+    grid = plates.plate_grid(samples, tables.well_positions(spark, data_dir))
+    placed = refresh.with_plate_samples(live, archive, grid)
+    written = _write_sheets(refresh.refresh_colony(live, archive, grid, edits), live, archive, out_dir, run_date)
+    return written | {
+        "edited": updates.merge_updates(placed, edits).where("n_updates > 0").count(),
+        "quarantine": writers.write_table(updates.unmatched_updates(placed, edits), out_dir, "update-quarantine", run_date),
+    }
 
 
 @leaves_only_results
@@ -243,13 +272,15 @@ def colony_reports_job(spark: SparkSession, data_dir: str, out_dir: str, run_dat
 
 @leaves_only_results
 def colony_planning_job(spark: SparkSession, data_dir: str, out_dir: str, run_date: dt.date) -> dict:
-    """Plan ahead: merge half-empty female cages, find inbred matings, and count the cages in use."""
+    """Plan ahead: merge half-empty female cages, split crowded ones, chase genotypes, find inbred matings, and count the cages in use."""
     plan = queries.female_merge_plan(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
     occupancy = queries.cage_occupancy_history(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         out = {
             "FemaleMergePlan": plan,
             "FemaleMergeCounts": reports.merge_plan_counts(plan),
+            "CageConflicts": queries.cage_conflicts(spark, data_dir),
+            "GenotypeReturns": queries.plate_genotype_returns(spark, data_dir),
             "RelatedMatings": queries.mating_relatedness(spark, data_dir).where("n_shared > 0"),
             "CageOccupancy": occupancy,
             "OccupiedCages": updates.occupied_cages(occupancy),
@@ -269,6 +300,7 @@ JOBS = {
     "status-merge": status_merge_job,
     "sheet-validation": sheet_validation_job,
     "archive-rollover": archive_rollover_job,
+    "colony-refresh": colony_refresh_job,
     "master-upsert": master_upsert_job,
     "colony-reports": colony_reports_job,
     "colony-planning": colony_planning_job,

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vivarium.functions import remap_lineage
-from vivarium.operators import breeding, colony, history, plates, reports, selection, updates
+from vivarium.operators import breeding, colony, history, plates, refresh, reports, selection, updates
 from vivarium.sources import tables
 from vivarium.session import scratch_path
 from vivarium.sources.tables import SHEET_COLUMNS
@@ -448,8 +448,31 @@ def approx_distinct_tags_by_lineage(spark: SparkSession, data_dir: str) -> DataF
     return history.approx_distinct_tags(_history(spark, data_dir))
 
 
+def lineage_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.lineage_survival(_history(spark, data_dir))
+
+
+def breeder_transmission(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.breeder_transmission(colony.with_genotype(_history(spark, data_dir)))
+
+
+def plate_genotype_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    return plates.genotype_returns(_samples(spark, data_dir), _history(spark, data_dir))
+
+
 # ------------------------------------------------------------- status edits
 
+def colony_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    return refresh.refresh_colony(
+        tables.colony_sheet(spark, data_dir), tables.colony_archive(spark, data_dir), _grid(spark, data_dir), tables.status_updates(spark, data_dir)
+    )
+
+
+def cage_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    merged = updates.merge_updates(tables.colony_sheet(spark, data_dir), tables.status_updates(spark, data_dir))
+    return reports.cage_conflicts(history.sheet_validation(colony.parsed_sheet(merged)))
+
+
 def status_updates_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     merged = updates.merge_updates(tables.colony_sheet(spark, data_dir), tables.status_updates(spark, data_dir))
     return merged.select("sheet_row", "tag", "cage", "dod", "n_updates", "last_recorded_at")
