@@ -12,7 +12,6 @@ instead of being written out as pairs, and large groups are worked off in pairs
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
