@@ -193,3 +193,15 @@ def test_archive_rollover_writes_both_sheets(spark, data_root, scratch):
     assert archive.select("sheet_row").distinct().count() == archive.count()
     again = history.archive_rollover(live, archive)
     assert again.where("sheet != from_sheet").count() == 0 and again.count() == live.count() + archive.count()
+
+
+def test_breeding_setup_job(spark, data_root, scratch):
+    d = f"{data_root}/sf0.001"
+    out = jobs.breeding_setup_job(spark, d, scratch, RUN)
+    jobs.breeding_setup_job(spark, d, scratch, RUN)
+    plan = queries.breeding_setup_plan(spark, d)
+    slots = breeding.breeder_slots(files.read_manifest_folder(spark, scratch, "part-*.tsv"))
+    planned = slots.where(F.col("source_path").contains("Breedings/"))
+    assert planned.where("slot = 'Male'").count() == plan.count() > 0
+    assert read_tsv(spark, out["OwnAncestors"]).count() == 0
+    assert read_tsv(spark, out["LineageGenerations"]).count() > 0

@@ -20,7 +20,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vivarium.operators import breeding, colony, history, plates, refresh, reports, selection, updates
+from vivarium.operators import breeding, colony, generations, history, plates, refresh, reports, selection, updates
 from vivarium.operators.core import with_position
 from vivarium.plans import queries
 from vivarium.session import leaves_only_results
@@ -291,7 +291,26 @@ def colony_planning_job(spark: SparkSession, data_dir: str, out_dir: str, run_da
         occupancy.unpersist()
 
 
+@leaves_only_results
+def breeding_setup_job(spark: SparkSession, data_dir: str, out_dir: str, run_date: dt.date) -> dict:
+    """Draft the next breeding setups as manifests, and report which lines need fresh stock."""
+    sheets = tables.colony_sheet(spark, data_dir), tables.colony_archive(spark, data_dir)
+    rows = history.parsed_history(*sheets)
+    numbered = generations.generation_numbers(rows).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        reported = {
+            "Generations": numbered,
+            "LineageGenerations": generations.lineage_generations(colony.living_colony(sheets[0]), numbered),
+            "OwnAncestors": generations.own_ancestors(rows, numbered),
+        }
+        written = {name: writers.write_report(df, out_dir, name, run_date) for name, df in reported.items()}
+        return written | {"Breedings": writers.write_manifests(queries.breeding_setup_plan(spark, data_dir), out_dir, run_date)}
+    finally:
+        numbered.unpersist()
+
+
 JOBS = {
+    "breeding-setup": breeding_setup_job,
     "cage-consolidation": cage_consolidation_job,
     "colony-import": colony_import_job,
     "breeder-check": breeder_check_job,

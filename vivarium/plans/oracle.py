@@ -716,6 +716,23 @@ allg AS (SELECT child, parent, 1 AS g FROM links UNION ALL SELECT child, parent,
          UNION ALL SELECT child, parent, 3 FROM g3)
 SELECT child AS tag, parent AS ancestor, min(g)::INTEGER AS generation FROM allg GROUP BY child, parent"""
 
+# Ends only where no animal is its own ancestor.
+GENERATION_NUMBERS = f"""WITH RECURSIVE {_HISTORY},
+pieces AS (
+    SELECT tag_clean AS child, unnest(string_split(father, '/')) AS p FROM hist WHERE tag_clean IS NOT NULL AND father IS NOT NULL
+    UNION ALL
+    SELECT tag_clean, unnest(string_split(mother, '/')) FROM hist WHERE tag_clean IS NOT NULL AND mother IS NOT NULL),
+links AS (SELECT DISTINCT child, {_tag_clean('p')} AS parent FROM pieces WHERE {_tag_clean('p')} IS NOT NULL),
+depths AS (
+    SELECT DISTINCT parent AS tag, 0 AS depth FROM links
+    UNION
+    SELECT l.child, d.depth + 1 FROM depths d JOIN links l ON l.parent = d.tag),
+deepest AS (SELECT tag, max(depth) AS depth FROM depths GROUP BY tag),
+parents AS (SELECT child, count(*) AS n FROM links GROUP BY child),
+animals AS (SELECT DISTINCT tag_clean FROM hist WHERE tag_clean IS NOT NULL)
+SELECT a.tag_clean, coalesce(d.depth, 0)::BIGINT AS generation, coalesce(p.n, 0) AS n_parents
+FROM animals a LEFT JOIN deepest d ON a.tag_clean = d.tag LEFT JOIN parents p ON a.tag_clean = p.child"""
+
 LITTER_SIZES = f"""WITH {_HISTORY},
 r AS (SELECT sheet, sheet_row, tag_clean, {_strip('mother')} AS mother, dob_clean, lower({_strip('sex')}) AS s,
              {_strip('father')} AS father

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vivarium.functions import remap_lineage
-from vivarium.operators import breeding, colony, history, plates, refresh, reports, selection, updates
+from vivarium.operators import breeding, colony, generations, history, plates, refresh, reports, selection, setups, updates
 from vivarium.sources import tables
 from vivarium.session import scratch_path
 from vivarium.sources.tables import SHEET_COLUMNS
@@ -422,6 +422,15 @@ def mating_relatedness(spark: SparkSession, data_dir: str) -> DataFrame:
     return breeding.mating_relatedness(_slots(spark, data_dir), history.pedigree(_history(spark, data_dir)))
 
 
+def generation_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return generations.generation_numbers(_history(spark, data_dir))
+
+
+def breeding_setup_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    ancestors = history.pedigree(_history(spark, data_dir))
+    return setups.breeding_setup_plan(_living_geno(spark, data_dir), _slots(spark, data_dir), ancestors)
+
+
 def note_links(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.note_links(
         history.live_archive_union(tables.colony_sheet(spark, data_dir), tables.colony_archive(spark, data_dir))

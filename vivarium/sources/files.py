@@ -19,6 +19,12 @@ def relative_path(path: Column, root: str) -> Column:
     return F.when(path.contains(marker), F.substring_index(path, marker, -1)).otherwise(path)
 
 
+def _setup_folder(path: Column) -> Column:
+    """The path with a folder ``setup=<coded name>``, as ``write_manifests`` makes it, under its plain name."""
+    coded = F.regexp_extract(path, "(?:^|/)(setup=[^/]*)/", 1)
+    return F.when(coded != "", F.replace(path, coded, decoded_path(F.substr(coded, F.lit(7))))).otherwise(path)
+
+
 def read_manifest_folder(spark: SparkSession, root: str, pattern: str = "*.tsv") -> DataFrame:
     """Every manifest file under ``root`` as one row: file_id, path (relative to
     root), modified_at, body.  The file id is a 64-bit hash of the path, so the
@@ -28,7 +34,7 @@ def read_manifest_folder(spark: SparkSession, root: str, pattern: str = "*.tsv")
         .option("pathGlobFilter", pattern)
         .text(root, wholetext=True)
     )
-    path = relative_path(decoded_path(F.col("_metadata.file_path")), root)
+    path = _setup_folder(relative_path(decoded_path(F.col("_metadata.file_path")), root))
     return df.select(
         F.xxhash64(path).alias("file_id"),
         path.alias("path"),

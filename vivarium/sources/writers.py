@@ -55,6 +55,19 @@ def write_report(df: DataFrame, out_dir: str, name: str, run_date: dt.date, sep:
     return path
 
 
+def write_manifests(groups: DataFrame, out_dir: str, run_date: dt.date) -> str:
+    """Write planned breeding groups as manifests, one folder per lineage and date.
+
+    ``files.read_manifest_folder`` reads them back from ``out_dir``.  Slashes and hyphens of a
+    lineage become ``_``, as they part the folder's name."""
+    path = f"{out_dir.rstrip('/')}/{dated_name('Breedings', run_date, '')}"
+    setup = F.concat(F.translate("lineage", "/-", "__"), F.lit(f"-{run_date:%y%m%d}")).alias("setup")
+    rows = groups.select(setup, "group_no", F.col("male").alias("Male"), F.col("female1").alias("Female1"), F.col("female2").alias("Female2"))
+    rows = rows.hint("rebalance", "setup").sortWithinPartitions("setup", "group_no").drop("group_no")
+    rows.write.mode("overwrite").option("header", True).option("sep", "\t").option("extension", "tsv").partitionBy("setup").csv(path)
+    return path
+
+
 def write_table(df: DataFrame, out_dir: str, name: str, run_date: dt.date | None = None,
                 partition_by=None) -> str:
     """Write ``df`` as a Parquet table (dated when ``run_date`` is given)."""
