@@ -6,9 +6,9 @@ window: equal full windows pick the same half.  Full windows are built, at twice
 where the picked half is repeated; those repeated themselves are removed.  Longer windows can only
 repeat where these do and would remove nothing more, so no candidate is left after that level.
 
-Documents are dealt into blocks.  At each level a block sends its distinct hashes, packed and dealt
-by hash range, and gets one bit back for each: repeated or not.  A passage shared by a third of the
-corpus costs one hash per block, however often it occurs there."""
+Documents are dealt into blocks.  At each level a block sends its distinct hashes and gets back those
+that are repeated.  A passage shared by a third of the corpus costs one row per block, however often
+it occurs there, and the rows grow in proportion to the text."""
 
 from __future__ import annotations
 
@@ -16,7 +16,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -26,8 +26,7 @@ from vivarium.session import cut_lineage
 WINDOW_WORDS = 35
 BLOCK_BYTES = 16_000_000
 
-_MESSAGE = "part int, _block int, level int, hashes binary, repeated binary"
-_REPLY = "_block int, level int, part int, repeated binary"
+_SENT = "hash bigint, _block int, again boolean"
 
 
 def _sliding(values: np.ndarray, span: int, pick: np.ufunc) -> np.ndarray:
@@ -60,54 +59,29 @@ def _halves(words: Words, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarr
     return starts[: len(least)][valid], mix(least[valid]), mix(picked)
 
 
-def _part_bounds(hashes: np.ndarray, parts: int) -> np.ndarray:
-    """Where each part of the hash range begins in sorted ``hashes``."""
-    edges = np.array([p * (1 << 64) // parts for p in range(parts)], np.uint64)
-    return np.append(np.searchsorted(hashes, edges), len(hashes))
-
-
-def _messages(block: int, level: int, hashes: list[np.ndarray], parts: int) -> pa.Table:
+def _sent(block: int, hashes: list[np.ndarray]) -> pa.Table:
+    """The distinct hashes of a block, and whether each occurs again inside it."""
     distinct, counts = np.unique(np.concatenate([*hashes, np.zeros(0, np.uint64)]), return_counts=True)
-    bounds = _part_bounds(distinct, parts)
-    used = [p for p in range(parts) if bounds[p] < bounds[p + 1]]
-    cut = [slice(bounds[p], bounds[p + 1]) for p in used]
     return pa.table({
-        "part": pa.array(used, pa.int32()),
-        "_block": pa.array([block] * len(used), pa.int32()),
-        "level": pa.array([level] * len(used), pa.int32()),
-        "hashes": pa.array([distinct[c].tobytes() for c in cut], pa.binary()),
-        "repeated": pa.array([np.packbits(counts[c] > 1).tobytes() for c in cut], pa.binary()),
+        "hash": pa.array(distinct.view(np.int64)),
+        "_block": pa.array(np.full(len(distinct), block, np.int32)),
+        "again": pa.array(counts > 1),
     })
 
 
-def _answer(table: pa.Table) -> pa.Table:
-    """For each message of one part of the hash range, which hashes are repeated anywhere."""
-    hashes = [np.frombuffer(x.as_buffer(), np.uint64) for x in table["hashes"]]
-    own = [np.unpackbits(np.frombuffer(x.as_buffer(), np.uint8), count=len(h)) for x, h in zip(table["repeated"], hashes)]
-    everything = np.concatenate(hashes)
-    order = np.argsort(everything, kind="stable")
-    ordered = everything[order]
-    same = np.zeros(len(ordered) + 1, bool)
-    same[1:-1] = ordered[1:] == ordered[:-1]
-    repeated = np.concatenate(own).astype(bool)
-    # A hash repeated inside one block is repeated for that block and, being sent by others too, for them.
-    repeated[order] |= same[1:] | same[:-1]
-    cut = np.split(repeated, np.cumsum([len(h) for h in hashes])[:-1])
-    return pa.table({
-        "_block": table["_block"], "level": table["level"], "part": table["part"],
-        "repeated": pa.array([np.packbits(x).tobytes() for x in cut], pa.binary()),
-    })
+def _returned(sent: DataFrame, level: int) -> DataFrame:
+    """The repeated ones among the hashes that blocks sent, for each block that sent them.
+
+    A hash has at most one row per block, so no group of this window is large."""
+    senders = F.count(F.lit(1)).over(Window.partitionBy("hash"))
+    repeated = sent.withColumn("_senders", senders).where("again or _senders > 1")
+    return repeated.select("_block", F.lit(level).alias("level"), "hash")
 
 
-def _repeated(hashes: list[np.ndarray], replies: pa.Table, level: int, parts: int) -> np.ndarray:
-    """Sorted hashes of those sent at ``level`` that are repeated."""
-    distinct = np.unique(np.concatenate([*hashes, np.zeros(0, np.uint64)]))
-    bounds, flags = _part_bounds(distinct, parts), np.zeros(len(distinct), np.uint8)
-    for reply in replies.to_pylist():
-        if reply["level"] == level:
-            a, b = bounds[reply["part"]], bounds[reply["part"] + 1]
-            flags[a:b] = np.unpackbits(np.frombuffer(reply["repeated"], np.uint8), count=b - a)
-    return distinct[flags.astype(bool)]
+def _repeated(replies: pa.Table, level: int) -> np.ndarray:
+    """The sorted hashes returned to a block at ``level``."""
+    hashes, levels = replies["hash"].to_numpy().view(np.uint64), replies["level"].to_numpy()
+    return np.sort(hashes[levels == level])
 
 
 def _member(values: np.ndarray, of: np.ndarray) -> np.ndarray:
@@ -138,12 +112,11 @@ def remove_repeats(
     dealt = F.pmod(F.xxhash64(id_col, F.octet_length(text_col)), F.lit(parts)).cast("int")
 
     def send_halves(key: tuple, table: pa.Table) -> pa.Table:
-        return _messages(key[0].as_py(), 1, [_halves(w, window)[2] for _, w in word_slices(table["text"])], parts)
+        return _sent(key[0].as_py(), [_halves(w, window)[2] for _, w in word_slices(table["text"])])
 
     def candidates(text: pa.ChunkedArray, replies: pa.Table) -> list[tuple[np.ndarray, np.ndarray]]:
         """For each slice of the block the first words and hashes of the full windows to compare."""
-        repeated = _repeated([_halves(w, window)[2] for _, w in word_slices(text)], replies, 1, parts)
-        out = []
+        repeated, out = _repeated(replies, 1), []
         for at, words in word_slices(text):
             starts, least, _ = _halves(words, window)
             starts = starts[_member(least, repeated)]
@@ -152,12 +125,12 @@ def remove_repeats(
         return out
 
     def send_windows(key: tuple, table: pa.Table, replies: pa.Table) -> pa.Table:
-        return _messages(key[0].as_py(), 2, [h for _, h in candidates(table[text_col], replies)], parts)
+        return _sent(key[0].as_py(), [h for _, h in candidates(table[text_col], replies)])
 
     def cut(key: tuple, table: pa.Table, replies: pa.Table) -> pa.Table:
         text = table[text_col]
         found = candidates(text, replies)
-        repeated = _repeated([h for _, h in found], replies, 2, parts)
+        repeated = _repeated(replies, 2)
         counts, removed, pieces, lengths = [], [], [], []
         for (_, words), (starts, hashes) in zip(word_slices(text), found):
             starts = starts[_member(hashes, repeated)]
@@ -176,10 +149,9 @@ def remove_repeats(
         return table.append_column("n_removed", pa.array(np.concatenate([*removed, np.zeros(0, int)]), pa.int64()))
 
     texts = docs.select(dealt.alias("_block"), F.col(text_col).alias("text"))
-    halves = texts.groupBy("_block").applyInArrow(send_halves, _MESSAGE)
-    replies = cut_lineage(halves.groupBy("part").applyInArrow(_answer, _REPLY))
+    replies = cut_lineage(_returned(texts.groupBy("_block").applyInArrow(send_halves, _SENT), 1))
     whole = docs.select("*", dealt.alias(block))  # the same for both steps, so that its shuffle is written once
-    windows = whole.groupBy(block).cogroup(replies.groupBy("_block")).applyInArrow(send_windows, _MESSAGE)
-    replies = replies.union(windows.groupBy("part").applyInArrow(_answer, _REPLY))
+    windows = whole.groupBy(block).cogroup(replies.groupBy("_block")).applyInArrow(send_windows, _SENT)
+    replies = replies.union(_returned(windows, 2))
     schema = T.StructType([*docs.schema, T.StructField("n_words", T.LongType()), T.StructField("n_removed", T.LongType())])
     return whole.groupBy(block).cogroup(replies.groupBy("_block")).applyInArrow(cut, schema)
