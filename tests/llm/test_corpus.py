@@ -120,7 +120,8 @@ def test_shards_are_even_and_the_permutation_turns_back(docs, nothing):
 
 
 def test_nearest_vectors_match_brute_force(spark, monkeypatch):
-    monkeypatch.setattr(vector_search, "BLOCK_ROWS", 100)
+    for name, value in {"BLOCK_VALUES": 2400, "QUERY_BLOCK_VALUES": 2400, "CODE_ROWS": 64}.items():
+        monkeypatch.setattr(vector_search, name, value)
     x = np.random.default_rng(0).normal(size=(400, 24))
     x[50:80] = x[50]  # ties
     odd = [(900, None), (901, [0.0] * 24), (902, [None] * 24), (903, [float("nan")] * 24), (904, [1.0]), (905, [])]
@@ -145,7 +146,8 @@ def test_vector_search_holds_a_bounded_number_of_queries_at_once(spark, monkeypa
         assert len(column) <= 160, "a group holds more than a block"
         return matrix(column)
 
-    monkeypatch.setattr(vector_search, "BLOCK_ROWS", 100)
+    for name, value in {"BLOCK_VALUES": 2400, "QUERY_BLOCK_VALUES": 2400, "CODE_ROWS": 64}.items():
+        monkeypatch.setattr(vector_search, name, value)
     monkeypatch.setattr(vector_search, "_matrix", bounded)
     x = np.random.default_rng(1).normal(size=(400, 24))
     df = spark.createDataFrame([*enumerate(x.tolist())], "vec_id long, embedding array<double>")

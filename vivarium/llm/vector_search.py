@@ -14,10 +14,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 CODE_BITS = 256  # at least; shorter vectors are rotated into so many dimensions
 ERROR_WIDTH = 2.5  # standard deviations of the estimate's error kept on each side
-BLOCK_ROWS = 16_384
+BLOCK_VALUES = 2_000_000  # of vectors compared at once
+QUERY_BLOCK_VALUES = 4_000_000
+CODE_ROWS = 4096  # rotated at once
 QUERY_BITS = 4  # entries of a query's direction are rounded to this many bits
 
 
@@ -35,11 +38,15 @@ class OneBitCodes:
         self.size = max(CODE_BITS, vectors.shape[1])
         self.turn = rotation(self.size, seed)[: vectors.shape[1]]
         self.length = np.linalg.norm(vectors, axis=1)
-        turned = (vectors / self.length[:, None]) @ self.turn
-        self.fit = np.abs(turned).sum(axis=1) / math.sqrt(self.size)  # inner product with the code
-        bits = np.zeros((self.rows, -(-self.size // 64) * 64), bool)
-        bits[:, : self.size] = turned > 0
-        self.words = np.packbits(bits, axis=1, bitorder="little").view(np.uint64)
+        self.fit = np.empty(self.rows)  # inner products of directions and codes
+        self.words = np.empty((self.rows, -(-self.size // 64)), np.uint64)
+        for at in range(0, self.rows, CODE_ROWS):
+            part = slice(at, at + CODE_ROWS)
+            turned = (vectors[part] / self.length[part, None]) @ self.turn
+            self.fit[part] = np.abs(turned).sum(axis=1) / math.sqrt(self.size)
+            bits = np.zeros((len(turned), self.words.shape[1] * 64), bool)
+            bits[:, : self.size] = turned > 0
+            self.words[part] = np.packbits(bits, axis=1, bitorder="little").view(np.uint64)
 
     def estimate(self, query: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Estimated inner products of ``query`` with all rows, and the width of their error."""
@@ -88,16 +95,24 @@ def nearest_neighbours(
 
     Ties go to the smaller id; with fewer candidates all are returned.  Vectors that are null, empty,
     zero or hold null or non-finite entries take no part.  Every other vector is coded and searched; a
-    query only meets vectors of its own size.  Vectors and queries are both cut into blocks of about ``BLOCK_ROWS``, and
-    every pair of blocks is a group of its own, so what a task holds does not grow with either table.
+    query only meets vectors of its own size.  Vectors and queries are both cut into blocks with about as many values as
+    ``BLOCK_VALUES`` and ``QUERY_BLOCK_VALUES`` say.  Every pair of blocks is a group of its own, so what a task holds does
+    not grow with either table.  Every query meets every vector: without clusters in the data no part could be left out.
     Ids are whole numbers; a repeated id counts as several candidates."""
-    values = F.col(vector_col).cast("array<double>")
-    sound = F.forall(values, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists(
-        values, lambda x: x != 0
-    )
-    pick = [F.col(id_col).cast("long").alias("id"), values.alias("v")]
-    rows, asked = (df.where(F.col(id_col).isNotNull() & sound).select(*pick) for df in (vectors, queries))
-    blocks, asked_blocks = (max(1, math.ceil(df.count() / BLOCK_ROWS)) for df in (rows, asked))
+    def sound(df: DataFrame) -> DataFrame:
+        kind = df.schema[vector_col].dataType
+        single = isinstance(kind, T.ArrayType) and isinstance(kind.elementType, T.FloatType)
+        values = F.col(vector_col) if single else F.col(vector_col).cast("array<double>")  # single precision stays half as large
+        finite = F.forall(values, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+        return df.where(F.col(id_col).isNotNull() & finite & F.exists(values, lambda x: x != 0)).select(
+            F.col(id_col).cast("long").alias("id"), values.alias("v")
+        )
+
+    def count_blocks(df: DataFrame, values: int) -> int:
+        return max(1, math.ceil((df.agg(F.sum(F.size("v"))).first()[0] or 0) / values))
+
+    rows, asked = sound(vectors), sound(queries)
+    blocks, asked_blocks = count_blocks(rows, BLOCK_VALUES), count_blocks(asked, QUERY_BLOCK_VALUES)
 
     def drawn(count: int) -> Column:
         return F.pmod(F.xxhash64("id"), F.lit(count)).cast("int")  # by id, so equal vectors are spread too
