@@ -6,9 +6,10 @@ window: equal full windows pick the same half.  Full windows are built, at twice
 where the picked half is repeated; those repeated themselves are removed.  Longer windows can only
 repeat where these do and would remove nothing more, so no candidate is left after that level.
 
-Documents are dealt into blocks.  At each level a block sends its distinct hashes and gets back those
-that are repeated.  A passage shared by a third of the corpus costs one row per block, however often
-it occurs there, and the rows grow in proportion to the text."""
+Documents are dealt into blocks.  At each level a block sends its distinct hashes and gets back the
+rarer kind: first those that are repeated and then, as most full windows left are repeated, those
+that are not.  A passage shared by a third of the corpus costs one row per block, however often it
+occurs there, and the rows grow in proportion to the text."""
 
 from __future__ import annotations
 
@@ -69,16 +70,16 @@ def _sent(block: int, hashes: list[np.ndarray]) -> pa.Table:
     })
 
 
-def _returned(sent: DataFrame, level: int) -> DataFrame:
-    """The repeated ones among the hashes that blocks sent, for each block that sent them.
+def _returned(sent: DataFrame, level: int, repeated: bool) -> DataFrame:
+    """Those hashes that are ``repeated``, or are not, for each block that sent them.
 
     A hash has at most one row per block, so no group of this window is large."""
     senders = F.count(F.lit(1)).over(Window.partitionBy("hash"))
-    repeated = sent.withColumn("_senders", senders).where("again or _senders > 1")
-    return repeated.select("_block", F.lit(level).alias("level"), "hash")
+    wanted = (F.col("again") | (F.col("_senders") > 1)) == F.lit(repeated)
+    return sent.withColumn("_senders", senders).where(wanted).select("_block", F.lit(level).alias("level"), "hash")
 
 
-def _repeated(replies: pa.Table, level: int) -> np.ndarray:
+def _received(replies: pa.Table, level: int) -> np.ndarray:
     """The sorted hashes returned to a block at ``level``."""
     hashes, levels = replies["hash"].to_numpy().view(np.uint64), replies["level"].to_numpy()
     return np.sort(hashes[levels == level])
@@ -116,7 +117,7 @@ def remove_repeats(
 
     def candidates(text: pa.ChunkedArray, replies: pa.Table) -> list[tuple[np.ndarray, np.ndarray]]:
         """For each slice of the block the first words and hashes of the full windows to compare."""
-        repeated, out = _repeated(replies, 1), []
+        repeated, out = _received(replies, 1), []
         for at, words in word_slices(text):
             starts, least, _ = _halves(words, window)
             starts = starts[_member(least, repeated)]
@@ -130,10 +131,10 @@ def remove_repeats(
     def cut(key: tuple, table: pa.Table, replies: pa.Table) -> pa.Table:
         text = table[text_col]
         found = candidates(text, replies)
-        repeated = _repeated(replies, 2)
+        single = _received(replies, 2)
         counts, removed, pieces, lengths = [], [], [], []
         for (_, words), (starts, hashes) in zip(word_slices(text), found):
-            starts = starts[_member(hashes, repeated)]
+            starts = starts[~_member(hashes, single)]
             cover = np.zeros(len(words.start) + 1, np.int64)
             cover[starts] += 1
             cover[starts + window] -= 1
@@ -149,9 +150,9 @@ def remove_repeats(
         return table.append_column("n_removed", pa.array(np.concatenate([*removed, np.zeros(0, int)]), pa.int64()))
 
     texts = docs.select(dealt.alias("_block"), F.col(text_col).alias("text"))
-    replies = cut_lineage(_returned(texts.groupBy("_block").applyInArrow(send_halves, _SENT), 1))
+    replies = cut_lineage(_returned(texts.groupBy("_block").applyInArrow(send_halves, _SENT), 1, repeated=True))
     whole = docs.select("*", dealt.alias(block))  # the same for both steps, so that its shuffle is written once
     windows = whole.groupBy(block).cogroup(replies.groupBy("_block")).applyInArrow(send_windows, _SENT)
-    replies = replies.union(_returned(windows, 2))
+    replies = replies.union(_returned(windows, 2, repeated=False))
     schema = T.StructType([*docs.schema, T.StructField("n_words", T.LongType()), T.StructField("n_removed", T.LongType())])
     return whole.groupBy(block).cogroup(replies.groupBy("_block")).applyInArrow(cut, schema)
