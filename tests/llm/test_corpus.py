@@ -16,6 +16,7 @@ from vivarium.llm import (
     bpe, decontaminate, jaccard_join, language_id, main_text, quality, sharding, substring_dedup, toxicity, vector_search,
 )
 from vivarium.llm.components import connected_components
+from vivarium.llm.key_filter import may_hold
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, n_words string, _block string"  # the last two clash with inner names
@@ -88,6 +89,21 @@ def test_similar_documents_match_all_pairs(docs, nothing, monkeypatch, crowd, ti
     assert jaccard_join.near_duplicates(nothing).count() == 0
 
 
+def test_one_frequent_shingle_does_not_group_documents(spark):
+    own = [(node, 4, 1000 * node + k) for node in range(40) for k in range(9)]
+    family = [(node, 4, -k) for node in range(100, 140) for k in range(1, 6)]
+    entries = spark.createDataFrame(own + [(node, 4, 7) for node in range(40)] + family, "node long, matches int, token long")
+    groups = dict(connected_components(jaccard_join._candidates(entries)).collect())
+    assert groups == dict.fromkeys(range(100, 140), 100)
+
+
+def test_key_filter_passes_all_keys_and_few_others(spark):
+    keys = spark.range(-500, 500).select(F.xxhash64("id").alias("key"))
+    others = spark.range(1000, 3000).select(F.xxhash64("id").alias("key"))
+    held = may_hold(keys)(F.col("key"))
+    assert keys.where(held).count() == 1000 and others.where(held).count() < 20
+
+
 def test_components_of_a_long_path(spark):
     edges = spark.createDataFrame([(k, k + 1) for k in range(40)] + [(100, 90), (5, 5)], "a long, b long")
     assert dict(connected_components(edges).collect()) == dict.fromkeys(range(41), 0) | {100: 90, 90: 90}
