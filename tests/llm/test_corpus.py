@@ -97,6 +97,16 @@ def test_one_frequent_shingle_does_not_group_documents(spark):
     assert groups == dict.fromkeys(range(100, 140), 100)
 
 
+def test_documents_without_a_similar_one_stay_in_their_partition(spark):
+    docs = spark.range(0, 90, 1, 3).select(
+        F.col("id").alias("doc_id"), F.concat_ws(" ", F.transform(F.sequence(F.lit(1), F.lit(30)), lambda k: F.col("id") * 100 + k)).alias("text"),
+        F.spark_partition_id().alias("part"),
+    )
+    kept = jaccard_join.keep_one(docs.union(docs.where("doc_id = 5"))).select("doc_id", (F.spark_partition_id() == F.col("part")).alias("stayed"))
+    stayed = dict(kept.collect())
+    assert len(stayed) == 90 and all(at for doc, at in stayed.items() if doc != 5)
+
+
 def test_key_filter_passes_all_keys_and_few_others(spark):
     keys = spark.range(-500, 500).select(F.xxhash64("id").alias("key"))
     others = spark.range(1000, 3000).select(F.xxhash64("id").alias("key"))
