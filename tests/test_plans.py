@@ -44,6 +44,12 @@ def test_cage_report_gathers_only_partition_counts(spark, data_root):
     assert all("HashAggregate" in lines[i + 1] for i in gathers)
 
 
+def test_cage_stays_are_shuffled_by_year(spark, data_root):
+    lines = plan_text(queries.cage_occupancy_history(spark, f"{data_root}/sf0.001"), "simple").splitlines()
+    by_cage = [line for line in lines if "Exchange hashpartitioning(cage#" in line]
+    assert by_cage and all("_year#" in line and "month_end#" not in line for line in by_cage)
+
+
 @pytest.mark.parametrize("name", ["status_rollup", "transfer_report"])
 def test_rollups_read_the_colony_once(spark, data_root, name):
     assert plan_text(getattr(queries, name)(spark, f"{data_root}/sf0.001"), "simple").count("FileScan") == 1

@@ -151,8 +151,8 @@ def cage_occupancy_history(
     (UTC), else in the sheet's; an edit to an empty text takes it out of its cage.
 
     Only the last cage edit of a month matters, so an animal brings at most one edit per month to
-    the join, however often it was moved.  They cut its time into stays, one for each cage, and only
-    these are spread over the months."""
+    the join, however often it was moved.  They cut its time into stays, one for each cage.  These are
+    brought together by cage and year, and only then spread over the months."""
     first, last = F.lit(first_month).cast("date"), F.lit(last_month).cast("date")
 
     def utc_day(time: str):
@@ -183,13 +183,18 @@ def cage_occupancy_history(
     placed = (
         with_join_key(housed).join(moves, "_key", "left").withColumn("_places", places).withColumn("_stays", stays)
         .select(tag_clean(F.col("tag")).alias("tag"), F.inline(housed_stays))
-        .select("cage", "tag", F.explode(F.sequence(F.trunc("begin", "month"), F.trunc("end", "month"), F.expr("interval 1 month"))).alias("_month"))
-        .select("cage", F.last_day("_month").alias("month_end"), "tag")
+        .select("cage", "tag", "begin", "end", F.explode(F.sequence(F.year("begin"), F.year("end"))).alias("_year"))
     )
-    housed = placed.groupBy("cage", "month_end").agg(
-        F.array_sort(F.collect_set("tag")).alias("tags"), F.count_if(F.col("tag").isNull()).alias("_untagged")
-    )
-    return housed.select("cage", "month_end", (F.size("tags") + F.col("_untagged")).cast("bigint").alias("n_animals"), "tags")
+    # A stay is sent once for each year, not for each month.
+    stay = F.struct("tag", F.last_day("begin").alias("begin"), F.last_day("end").alias("end"))
+    yearly = placed.groupBy("cage", "_year").agg(F.collect_list(stay).alias("_stays"))
+    month_ends = F.transform(F.sequence(F.lit(1), F.lit(12)), lambda month: F.last_day(F.make_date("_year", month, F.lit(1))))
+    housed = yearly.select("cage", "_stays", F.explode(month_ends).alias("month_end")).withColumn(
+        "_tags", F.transform(F.filter("_stays", lambda x: F.col("month_end").between(x["begin"], x["end"])), lambda x: x["tag"])
+    ).where(F.size("_tags") > 0)
+    tags = F.array_sort(F.array_distinct(F.array_compact("_tags")))
+    untagged = F.size("_tags") - F.size(F.array_compact("_tags"))
+    return housed.select("cage", "month_end", (F.size(tags) + untagged).cast("bigint").alias("n_animals"), tags.alias("tags"))
 
 
 def occupied_cages(occupancy: DataFrame) -> DataFrame:
