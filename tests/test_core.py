@@ -5,6 +5,7 @@ import random
 
 from pyspark.sql import functions as F
 
+from helpers import plan_text
 from vivarium.operators.core import broadcast_bounded, first_seen_lists, with_position
 from vivarium.session import leaves_only_results
 
@@ -15,6 +16,12 @@ def test_first_seen_lists_keeps_null_once(spark):
     assert out.vs == ["b", None, "a"]
 
 
+def test_first_seen_lists_gathers_one_list_for_each_group(spark):
+    df = spark.createDataFrame([("a", 1, "x", "y")], "k string, o int, v string, w string")
+    out = first_seen_lists(df, ["k"], "o", {"vs": F.col("v"), "ws": F.col("w")})
+    assert plan_text(out, "simple").count("partial_collect_list(") == 1
+
+
 def test_first_seen_lists_brute_force(spark):
     rnd = random.Random(7)
     # One hot key holds most of the rows.
