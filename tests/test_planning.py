@@ -49,6 +49,15 @@ def test_mating_relatedness(spark):
     ]
 
 
+def test_ancestors_of_the_mated_animals_only(spark):
+    live = sheet(spark, [{"tag": str(i), "father": str(i - 1), "mother": str(i - 2)} for i in range(2, 9)])
+    rows = history.parsed_history(live, sheet(spark, []))
+    slots = spark.createDataFrame([("t8",), ("8",), ("4",), ("none",), (None,)], "tag string")
+    got = found(history.pedigree(rows, of=breeding.mated_animals(slots)), "tag", "ancestor", "generation")
+    everyone = found(history.pedigree(rows), "tag", "ancestor", "generation")
+    assert got == [r for r in everyone if r[0] in ("4", "8")] and len(got) < len(everyone)
+
+
 def test_note_links(spark):
     live = sheet(spark, [
         {"tag": "1", "notes": "bred with t12 and T7-2, cut9, t1"}, {"tag": "t1", "notes": "bred with t12 and T7-2, cut9, t1"},
