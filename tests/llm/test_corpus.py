@@ -12,10 +12,11 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from helpers import plan_text
 from vivarium.llm import (
     bpe, decontaminate, jaccard_join, language_id, main_text, quality, sharding, substring_dedup, toxicity, vector_search,
 )
-from vivarium.llm.components import connected_components
+from vivarium.llm.components import _closer, connected_components
 from vivarium.llm.key_filter import may_hold
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -119,6 +120,11 @@ def test_components_of_a_long_path(spark):
     assert dict(connected_components(edges).collect()) == dict.fromkeys(range(41), 0) | {100: 90, 90: 90}
 
 
+def test_a_step_towards_components_shuffles_three_times(spark):
+    edges = spark.createDataFrame([(k + 1, k) for k in range(40)], "a long, b long")
+    assert plan_text(_closer(edges), "simple").count("Exchange") == 3
+
+
 def test_benchmark_items_are_found_inside_long_texts(spark, nothing):
     rng = random.Random(1)
     text = lambda n: " ".join(str(rng.randint(0, 10**6)) for _ in range(n))
