@@ -44,6 +44,12 @@ def test_cage_report_gathers_only_partition_counts(spark, data_root):
     assert all("HashAggregate" in lines[i + 1] for i in gathers)
 
 
+def test_lists_take_one_entry_per_animal(spark, data_root):
+    """A task holds its entries in memory, so an animal must not give one for each list."""
+    plan = plan_text(queries.euthanasia_sheet(spark, f"{data_root}/sf0.001"), "simple")
+    assert "struct(i, 0" in plan and "struct(i, 1" not in plan
+
+
 def test_cage_stays_are_shuffled_by_year(spark, data_root):
     lines = plan_text(queries.cage_occupancy_history(spark, f"{data_root}/sf0.001"), "simple").splitlines()
     by_cage = [line for line in lines if "Exchange hashpartitioning(cage#" in line]
